@@ -202,3 +202,52 @@ def evaluate(df: DataFrame, text_col: str, label_col: str, weights: DataFrame) -
         F.when(F.col("predicted") > 0, F.col("correct") / F.col("predicted")).alias("precision"),
         F.when(F.col("support") > 0, F.col("correct") / F.col("support")).alias("recall"),
     )
+
+
+def fit_weights(
+    df: DataFrame,
+    text_col: str = "text",
+    label_col: str = "label",
+    max_terms: int = 100_000,
+    min_docs: int = 2,
+    reg: float = 0.001,
+) -> DataFrame:
+    """Fit a multinomial logistic model on cleaned text and return it as a weights table.
+
+    Features are raw token counts over a vocabulary of at most ``max_terms``
+    terms seen in at least ``min_docs`` texts, so the exported table has a
+    fixed upper size.  Labels -1, 0, 1 are shifted to MLlib's 0, 1, 2 and back.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import CountVectorizer
+
+    data = df.filter(F.col(label_col).isNotNull()).select(
+        tokens(cleaned(F.col(text_col))).alias("_tokens"), (F.col(label_col) + 1).cast("double").alias("_y")
+    )
+    pipeline = Pipeline(
+        stages=[
+            CountVectorizer(inputCol="_tokens", outputCol="_x", vocabSize=max_terms, minDF=min_docs),
+            LogisticRegression(
+                featuresCol="_x", labelCol="_y", family="multinomial", regParam=reg, elasticNetParam=0.0, maxIter=200
+            ),
+        ]
+    )
+    fitted = pipeline.fit(data)
+    vocab = fitted.stages[0].vocabulary
+    lr = fitted.stages[1]
+    coef = lr.coefficientMatrix.toArray()
+    intercept = lr.interceptVector.toArray()
+    rows = [("", *map(float, intercept))] + [(t, *map(float, coef[:, j])) for j, t in enumerate(vocab)]
+    return df.sparkSession.createDataFrame(
+        rows, "term string, w_negative double, w_neutral double, w_positive double"
+    )
+
+
+def accuracy(df: DataFrame, text_col: str, label_col: str, weights: DataFrame) -> float:
+    """Share of labelled rows whose predicted class equals the label."""
+    scored = score_text(
+        df.filter(F.col(label_col).isNotNull()).withColumn("_clean", cleaned(F.col(text_col))), "_clean", weights
+    )
+    row = scored.agg(F.avg((F.col("class") == F.col(label_col)).cast("double")).alias("acc")).first()
+    return float(row["acc"] or 0.0)
