@@ -22,6 +22,7 @@ WORD = r"\p{L}\p{N}_"
 HASHTAG_PATTERN = rf"#[{WORD}]+"
 MENTION_PATTERN = rf"@[{WORD}]+"
 TOKEN_PATTERN = rf"[{WORD}]{{2,}}"
+SEARCH_WORD_PATTERN = rf"[{WORD}]+"
 
 # The eight ordered steps of the labelling job's text cleaner, as
 # (pattern, replacement).  Order matters and nothing is lower-cased:
@@ -92,6 +93,11 @@ def tokens(c: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(_col(c)), F.lit(TOKEN_PATTERN), 0)
 
 
+def search_words(c: Column | str) -> Column:
+    """Lower-case maximal runs of word characters, single characters included."""
+    return F.regexp_extract_all(F.lower(_col(c)), F.lit(SEARCH_WORD_PATTERN), 0)
+
+
 def link_mentions(c: Column | str) -> Column:
     """Keep the link texts of a list that start with '@' (NULL list stays NULL)."""
     return F.filter(_col(c), lambda x: x.startswith("@"))

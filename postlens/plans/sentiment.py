@@ -12,7 +12,7 @@ from postlens.functions.normalize import post_time, utc_date
 from postlens.functions.text import hashtags
 from postlens.operators import posts as ops
 from postlens.operators import sentiment as sm
-from postlens.plans.normalize import cleaned_sql
+from postlens.plans.normalize import PARSE_TIMESTAMPS_SQL, cleaned_sql
 from postlens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -195,6 +195,13 @@ def sentiment_counts_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dated.groupBy("day", "sentiment").agg(F.count(F.lit(1)).alias("posts"))
 
 
+SENTIMENT_COUNTS_PER_DAY_SQL = f"""
+SELECT CAST(t.post_time AS DATE) AS day, l.sentiment, count(*) AS posts
+FROM ({_LATEST_LABELLED_SQL}) l JOIN ({PARSE_TIMESTAMPS_SQL}) t USING (record_id)
+WHERE t.post_time IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def evaluate_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-class support, predictions, hits, precision and recall of the stored weights."""
     texts = read_table(spark, tables_dir, "labelled_posts")
