@@ -210,7 +210,7 @@ def fit_weights(
     label_col: str = "label",
     max_terms: int = 100_000,
     min_docs: int = 2,
-    reg: float = 0.001,
+    reg: float = 0.1,
 ) -> DataFrame:
     """Fit a multinomial logistic model on cleaned text and return it as a weights table.
 
