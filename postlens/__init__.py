@@ -16,4 +16,12 @@ Sub-packages:
 * ``plans``     -- the named jobs, each a function of ``(spark, tables_dir)``.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Code that runs inside tasks (Arrow UDFs, mapInPandas) is shipped with the
+# tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

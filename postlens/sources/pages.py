@@ -10,18 +10,13 @@ shuffled, and malformed pages simply yield no posts.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Executors may not have this package installed; ship its code with the tasks.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 ARTICLE_SCHEMA = (
     "page_id long, position int, url string, author string, timestamp string, content string, "
     "likes string, views string, reposts string, mentions array<string>"
