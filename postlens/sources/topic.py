@@ -67,7 +67,7 @@ def write_kafka(df: DataFrame, where: KafkaTopic, retries: int = 1) -> None:
     )
 
 
-def append_to_folder_topic(df: DataFrame, path: str) -> None:
+def append_to_folder_topic(df: DataFrame, path: str, replace: bool = False) -> None:
     """Append messages to a topic kept as a Parquet folder (for offline runs and tests).
 
     Offsets are the file writer's order within a task: unique and rising per
@@ -82,7 +82,7 @@ def append_to_folder_topic(df: DataFrame, path: str) -> None:
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
-    out.write.mode("append").parquet(path)
+    out.write.mode("overwrite" if replace else "append").parquet(path)
 
 
 def read_folder_topic(spark: SparkSession, path: str, topic: str | None = None) -> DataFrame:
@@ -102,6 +102,7 @@ def publish(
     log_path: str | None = None,
     max_bytes: int = MAX_MESSAGE_BYTES,
     retries: int = 1,
+    replace: bool = False,
 ) -> None:
     """Publish prepared messages, withholding and logging those that cannot be sent.
 
@@ -121,7 +122,7 @@ def publish(
     if isinstance(target, KafkaTopic):
         write_kafka(sendable, target, retries)
     else:
-        append_to_folder_topic(sendable, target)
+        append_to_folder_topic(sendable, target, replace)
     if log_path:
         ident = [F.col("record_id")] if "record_id" in messages.columns else [F.lit(None).cast("long").alias("record_id")]
         marked.select(
@@ -132,4 +133,4 @@ def publish(
             size.alias("value_bytes"),
             F.current_timestamp().alias("sent_at"),
             F.col("_error").alias("error"),
-        ).write.mode("append").parquet(log_path)
+        ).write.mode("overwrite" if replace else "append").parquet(log_path)
