@@ -78,27 +78,38 @@ def encode_record(fields: list[tuple[str, Column]]) -> Column:
     return codec.to_json_bytes(*(c.alias(name) for name, c in fields))
 
 
-def delivery_report(log: DataFrame) -> DataFrame:
+def delivery_report(log: DataFrame, streaming: bool = False) -> DataFrame:
     """Per (topic, partition): attempts, deliveries, failures, delivered bytes, first and last send.
 
-    Identical repeated log lines (same ``attempt_id``) count once: they are
-    removed by a shuffle on the evenly spread attempt id, after which the
-    grouped totals pre-aggregate per task, so the few (topic, partition) keys
-    never concentrate the log on a few tasks.  Unacknowledged attempts have a
-    NULL partition and form their own group.
+    Identical repeated log lines (same ``attempt_id``) count once.  In batch
+    the log is first reduced to one row per (topic, partition, attempt_id) with
+    fixed-width hash aggregation, spread by the attempt id, and then totalled
+    per (topic, partition) with partial aggregation, so the few groups never
+    concentrate the log on a few tasks.  A stream cannot chain two
+    aggregations, so there repeated lines are dropped with state keyed by
+    attempt id.  Unacknowledged attempts have a NULL partition and form their
+    own group.
     """
     delivered = F.col("acked_at").isNotNull() & F.col("error").isNull()
-    return (
-        log.dropDuplicates(["attempt_id"])
-        .groupBy("topic", "partition")
-        .agg(
-            F.count(F.lit(1)).alias("attempts"),
-            F.count_if(delivered).alias("delivered"),
-            F.count_if(F.col("error").isNotNull()).alias("failed"),
-            F.coalesce(F.sum(F.when(delivered, F.col("value_bytes"))), F.lit(0)).cast("long").alias("bytes"),
-            F.min("sent_at").alias("first_sent"),
-            F.max("sent_at").alias("last_sent"),
+    if streaming:
+        per_attempt = log.dropDuplicates(["attempt_id"]).select(
+            "topic", "partition", "sent_at", delivered.alias("_ok"), F.col("error").isNotNull().alias("_bad"),
+            "value_bytes",
+        )
+    else:
+        per_attempt = log.groupBy("topic", "partition", "attempt_id").agg(
+            F.min("sent_at").alias("sent_at"),
+            F.bool_or(delivered).alias("_ok"),
+            F.bool_or(F.col("error").isNotNull()).alias("_bad"),
+            F.max("value_bytes").alias("value_bytes"),
         )
+    return per_attempt.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if("_ok").alias("delivered"),
+        F.count_if("_bad").alias("failed"),
+        F.coalesce(F.sum(F.when(F.col("_ok"), F.col("value_bytes"))), F.lit(0)).cast("long").alias("bytes"),
+        F.min("sent_at").alias("first_sent"),
+        F.max("sent_at").alias("last_sent"),
     )
 
 

@@ -173,7 +173,7 @@ def delivery_report(log: DataFrame, path: str, checkpoint: str, available_now: b
     Repeated log lines are removed by attempt id across all micro-batches
     before they are counted.
     """
-    totals = msg.delivery_report(log)
+    totals = msg.delivery_report(log, streaming=True)
     return runner.start(
         lambda df: df.writeStream.outputMode("update").foreachBatch(
             runner.versioned_upsert(path, ["topic", "partition"])
