@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,6 +75,15 @@ def select_fields(df: DataFrame, fields: Sequence[str], include_empty: bool = Tr
     return df.select(*out)
 
 
+def apply_serializers(df: DataFrame, serializers: dict[str, Callable[[Column], Column]]) -> DataFrame:
+    """Replace each named field by its own export transform (``Column -> Column``).
+
+    Fields the records lack are ignored, so one set of serializers serves
+    every record mode.
+    """
+    return df.withColumns({name: fn(F.col(name)) for name, fn in serializers.items() if name in df.columns})
+
+
 def drop_paths(df: DataFrame, paths: Sequence[str]) -> DataFrame:
     """Drop fields by dotted path; unknown paths do nothing.
 

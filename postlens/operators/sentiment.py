@@ -99,6 +99,17 @@ def sentiment_label(cls: Column, text: Column) -> Column:
     )
 
 
+def sentiment(text: Column, weights: DataFrame) -> Column:
+    """Sentiment name of raw post text as a Column: clean, score and label in one expression.
+
+    The model is read once here and shipped with the scoring function; it
+    must be within the in-row scoring bound.
+    """
+    s = _token_scorer(weights)(tokens(cleaned(text)))
+    cls = predicted_class(*(s.getField(c) for c in SCORE_COLUMNS))
+    return sentiment_label(cls, text)
+
+
 def score_text(df: DataFrame, text_col: str, weights: DataFrame, key: str | list[str] | None = None) -> DataFrame:
     """Add the three class scores and ``class`` for already-cleaned text.
 

@@ -204,3 +204,15 @@ def test_select_fields_without_empty(spark):
     df = spark.createDataFrame([("c", "u")], "content string, url string")
     assert ops.select_fields(df, ["url", "shares", "content"], include_empty=False).columns == ["url", "content"]
     assert ops.select_fields(df, ["url", "shares"]).collect()[0].shares == ""
+
+
+def test_sentiment_column(spark, fixed_model):
+    df = spark.createDataFrame([(0, "bad experience"), (1, "i love it, GREAT"), (2, None), (3, "okay")], "i int, t string")
+    got = [r[0] for r in df.orderBy("i").select(sm.sentiment(F.col("t"), fixed_model)).collect()]
+    assert got == ["Negative", "Positive", "Error", "Neutral"]
+
+
+def test_apply_serializers(spark):
+    df = spark.createDataFrame([("a", "x")], "url string, author string")
+    out = ops.apply_serializers(df, {"url": F.upper, "missing": F.lower}).collect()[0]
+    assert (out.url, out.author) == ("A", "x")

@@ -120,6 +120,7 @@ def test_feed_round_trip(spark, sf001):
 
 
 def test_feed_back_to_back_arrays(spark):
+    # Made-up feed file: the same array written twice, joined by '][', then a truncated line.
     lines = [
         "[",
         '{"url": "https://social.example/status/2", "author": "Zoë ∞", "timestamp": "2024-03-05 07:09:00", "content": "it’s good ][ really"},',
