@@ -188,6 +188,31 @@ SELECT keywords, {_COUNTS_SQL} FROM pairs JOIN ({_LATEST_LABELLED_SQL}) l USING
 """
 
 
+def sentiment_per_keyword_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per saved search and UTC posting day, the distinct posts its runs collected, by sentiment.
+
+    Shows how the tone of what a search finds moves over time.  Each url takes
+    the sentiment of its latest copy; posts without a parseable time are left
+    out.
+    """
+    runs = bounded_broadcast(read_table(spark, tables_dir, "crawl_runs").select("crawl_id", "keywords"))
+    posts = read_table(spark, tables_dir, POSTS).filter(ops.non_empty("url")).select("crawl_id", "url")
+    pairs = posts.join(runs, "crawl_id").select("keywords", "url").distinct()
+    labelled = latest_labelled(spark, tables_dir).select(
+        "url", utc_date(post_time("timestamp")).alias("day"), "sentiment"
+    ).filter(F.col("day").isNotNull())
+    return _sentiment_counts(pairs.join(labelled, "url"), "keywords", "day")
+
+
+SENTIMENT_PER_KEYWORD_DAILY_SQL = f"""
+WITH pairs AS (SELECT DISTINCT r.keywords, p.url FROM crawled_posts p JOIN crawl_runs r USING (crawl_id)
+               WHERE p.url IS NOT NULL AND p.url <> ''),
+l AS (SELECT x.url, CAST(t.post_time AS DATE) AS day, x.sentiment
+      FROM ({_LATEST_LABELLED_SQL}) x JOIN ({PARSE_TIMESTAMPS_SQL}) t USING (record_id) WHERE t.post_time IS NOT NULL)
+SELECT keywords, day, {_COUNTS_SQL} FROM pairs JOIN l USING (url) GROUP BY keywords, day
+"""
+
+
 def sentiment_counts_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts per UTC day of posting and sentiment; posts without a time are left out."""
     latest = latest_labelled(spark, tables_dir)
