@@ -12,6 +12,7 @@ from postlens.functions.normalize import post_time, utc_date
 from postlens.functions.text import hashtags
 from postlens.operators import posts as ops
 from postlens.operators import sentiment as sm
+from postlens.sources import index as ix
 from postlens.plans.normalize import PARSE_TIMESTAMPS_SQL, cleaned_sql
 from postlens.sources.tables import read_table
 
@@ -113,6 +114,29 @@ FROM crawled_posts p JOIN ({LABEL_SENTIMENT_SQL}) l USING (record_id)
 """
 
 
+def write_sentiment_index(
+    spark: SparkSession, tables_dir: str, index: str | None = None, id_col: str | None = None
+) -> DataFrame:
+    """Write every labelled row to the search index and return the index read back.
+
+    By default documents carry author, timestamp and sentiment and no id, so
+    writing the same rows twice doubles them.  With ``id_col='url'`` rows
+    with a NULL or empty url are skipped and the index keeps one document per
+    url (the copy with the greatest record id).
+    """
+    index = index or f"{run_dir(spark, 'sentiment_index')}/index"
+    rows = labelled_posts(spark, tables_dir)
+    if id_col:
+        ix.write_index(rows.select(id_col, "author", "timestamp", "sentiment", "record_id"), index, id_col=id_col,
+                       version=F.col("record_id"))
+    else:
+        ix.write_index(rows.select("author", "timestamp", "sentiment"), index)
+    return ix.read_index(spark, index).select("author", "timestamp", "sentiment")
+
+
+WRITE_SENTIMENT_INDEX_SQL = f"SELECT author, timestamp, sentiment FROM ({LABEL_STORED_POSTS_SQL})"
+
+
 def latest_labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per non-empty url (its latest copy) with its sentiment."""
     posts = read_table(spark, tables_dir, POSTS).select(

@@ -229,3 +229,10 @@ def test_quarantine_is_a_partition_of_input(spark, odd):
     assert out.count() == n
     assert out.filter((F.col("status") == "rejected") & F.col("reason").isNull()).count() == 0
     assert out.filter((F.col("status") == "rejected") & F.col("url").isNotNull()).count() == 0
+
+
+def test_sentiment_index_by_url(spark, odd):
+    by_url = sentiment.write_sentiment_index(spark, odd, id_col="url")
+    posts = spark.read.parquet(os.path.join(odd, "crawled_posts.parquet"))
+    urls = posts.filter(F.col("url").isNotNull() & (F.col("url") != "")).select("url").distinct().count()
+    assert by_url.count() == urls
