@@ -35,6 +35,11 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once and hand it to ``body``, which may use it inside its own lambdas."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def split_words(text: Column) -> Column:
     """Words between white space; an empty array for NULL."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")
@@ -66,7 +71,10 @@ def rank_within(df: DataFrame, group: Iterable[str], bucket: str, order: Iterabl
 
 def byte_slices(batch: pa.RecordBatch, column: str, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows of about ``limit`` bytes of text, so that a task's arrays stay small."""
-    sizes = pa.compute.fill_null(pa.compute.binary_length(batch.column(column)), 0).to_pylist()
+    texts = batch.column(column)
+    if pa.types.is_struct(texts.type):
+        texts = pa.compute.struct_field(texts, column)
+    sizes = pa.compute.fill_null(pa.compute.binary_length(texts), 0).to_pylist()
     first = held = 0
     for i, n in enumerate(sizes):
         if held and held + n > limit:
@@ -81,7 +89,7 @@ def map_texts(docs: DataFrame, carry: list[str], fields: str, start: Callable[[]
     """Run Python over the column ``text`` in Arrow batches, passing the columns ``carry`` through unchanged.
 
     ``start`` is called once in each task and returns the function that turns a list of texts into one list for each
-    column of the DDL string ``fields``.
+    column of the DDL string ``fields``.  ``text`` may be a struct that holds a text of that name and more.
     """
     schema = T.StructType([docs.schema[c] for c in carry] + T.StructType.fromDDL(fields).fields)
     arrow = to_arrow_schema(schema)

@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import decontamination, packing, quality, sharding, warc
+from postlens.llm import (
+    decontamination,
+    line_dedup,
+    near_duplicates,
+    packing,
+    quality,
+    repeated_bytes,
+    repeated_phrases,
+    sharding,
+    toxicity,
+    warc,
+)
 from postlens.sources.tables import table_path
 
 
@@ -19,6 +30,15 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def toxicity_scores(spark: SparkSession, tables_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Score all documents for toxicity with a model that never saw the labels of one fold in four."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(4)) == 2
+    model = toxicity.train(docs, _table(spark, tables_dir, "labels").where(~held_out))
+    return toxicity.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all pages to WARC archives of one gzip member a record and report what reads back."""
     pages = _table(spark, tables_dir, "pages")
@@ -36,6 +56,32 @@ def interleaved_shards(spark: SparkSession, tables_dir: str, shards: int = 24) -
         F.lit(None).cast("int").alias("grown_shard"), "source")
 
 
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Give every document the class of near-duplicates it belongs to."""
+    return near_duplicates.near_duplicate_classes(_table(spark, tables_dir, "documents"))
+
+
+def repeated_byte_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove strings of 100 bytes that occur earlier in the corpus and digest what is left."""
+    done = repeated_bytes.remove_repeats(_table(spark, tables_dir, "documents"))
+    return done.select(
+        "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove lines that repeat an earlier line of the corpus, allowing for one edit."""
+    done = line_dedup.drop_repeated_lines(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return done.select("doc_id", "repeats.n_lines", "repeats.n_removed", "text")
+
+
+def recurring_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove passages of 35 words that recur anywhere in the corpus and digest what is left."""
+    done = repeated_phrases.remove_recurring(_table(spark, tables_dir, "documents"))
+    return done.select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into training sequences of at most 2048 tokens."""
     return packing.pack(_table(spark, tables_dir, "documents"), tokenizer_path())

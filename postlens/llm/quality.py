@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.llm.common import fresh_name, split_words
+from postlens.llm.common import bound, fresh_name, split_words
 
 SYMBOLS = r"[#*$%&|<>]"
 
@@ -33,11 +33,6 @@ BOILERPLATE = (
 SEPARATORS = r"[|»›•→]"
 
 
-def _bound(value: Column, body) -> Column:
-    """Evaluate ``value`` once and hand it to ``body``, which may use it inside its own lambdas."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def repeated_window_words(words: Column, n: int = 5) -> Column:
     """How many words lie in ``n``-word windows that occur twice or more, the first occurrence included.
 
@@ -60,14 +55,14 @@ def repeated_window_words(words: Column, n: int = 5) -> Column:
 
         pairs = F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i")))
         return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(
-            _bound(F.sort_array(pairs), covered))
+            bound(F.sort_array(pairs), covered))
 
     def windows(h: Column) -> Column:
         starts = F.sequence(F.lit(0), F.size(h) - n)
         return F.transform(starts, lambda i: F.xxhash64(*[F.get(h, i + k) for k in range(n)]))
 
     hashed = F.transform(words, lambda w: F.xxhash64(w))
-    return F.when(F.size(words) <= n, 0).otherwise(_bound(_bound(hashed, windows), count)).cast("long")
+    return F.when(F.size(words) <= n, 0).otherwise(bound(bound(hashed, windows), count)).cast("long")
 
 
 def line_fails(line: Column, min_words: int = 4, max_symbols: float = 0.1) -> Column:
@@ -80,7 +75,7 @@ def line_fails(line: Column, min_words: int = 4, max_symbols: float = 0.1) -> Co
     fragment = ~line.rlike(r"[.!?:;…。！？]") & ~line.rlike(rf"(\S+\s+){{{min_words - 1}}}\S")
     symbols = F.regexp_count(line, F.lit(SYMBOLS)) > max_symbols * F.length(line)
     navigation = F.regexp_count(line, F.lit(SEPARATORS)) >= 3
-    furniture = _bound(F.lower(line), lambda low: reduce(or_, [F.contains(low, F.lit(p)) for p in BOILERPLATE]))
+    furniture = bound(F.lower(line), lambda low: reduce(or_, [F.contains(low, F.lit(p)) for p in BOILERPLATE]))
     return fragment | symbols | navigation | furniture
 
 
@@ -105,7 +100,7 @@ def assess(text: Column, max_loss: float = 0.5) -> Column:
                 F.array_join(good, "\n").alias("clean_text"),
             )
 
-        return _bound(F.split(text, "\n"), verdict)
+        return bound(F.split(text, "\n"), verdict)
 
     def concluded(m: Column) -> Column:
         failed = (m["n_words"] < 10) | (100 * m["n_repeat_words"] > 20 * m["n_words"])
@@ -117,7 +112,7 @@ def assess(text: Column, max_loss: float = 0.5) -> Column:
             m["clean_text"].alias("clean_text"),
         )
 
-    return _bound(_bound(split_words(text), judged), concluded)
+    return bound(bound(split_words(text), judged), concluded)
 
 
 def quality_report(docs: DataFrame, text: str = "text", max_loss: float = 0.5) -> DataFrame:
