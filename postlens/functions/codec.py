@@ -10,10 +10,10 @@ from postlens.functions.text import _col
 
 # The four string fields a post carries on the wire.
 WIRE_FIELDS = ("url", "author", "timestamp", "content")
-CORRUPT = "_corrupt_record"
 
 WIRE_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in WIRE_FIELDS])
-_WIRE_SCHEMA_CHECKED = T.StructType(list(WIRE_SCHEMA.fields) + [T.StructField(CORRUPT, T.StringType())])
+_END = "end of text"
+_FRAMED = T.ArrayType(T.StructType(list(WIRE_SCHEMA.fields) + [T.StructField(_END, T.StringType())]))
 
 
 def value_text(value: Column | str) -> Column:
@@ -22,29 +22,29 @@ def value_text(value: Column | str) -> Column:
 
 
 def parse_wire(value: Column | str) -> Column:
-    """Parse message bytes as a JSON post object into a struct.
+    """Parse message bytes as a JSON post object into a struct of the four wire fields.
 
-    The struct holds the four wire fields plus ``_corrupt_record``, which is set
-    when the text is not JSON or is JSON that is not an object.  Fields match
-    case-sensitively, unknown keys are ignored, and a non-string field value
-    keeps its JSON text.  NULL or empty input gives a NULL struct.
+    NULL unless the whole text is exactly one JSON object in standard notation.
+    Fields match case-sensitively, unknown keys are ignored, and a non-string
+    field value keeps its JSON text.
+
+    The text is read as the first element of an array with an end mark behind
+    it, so anything after the object spoils the array or adds an element.
     """
-    return F.from_json(
-        value_text(value),
-        _WIRE_SCHEMA_CHECKED,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT},
+    text = value_text(value)
+    framed = F.from_json(
+        F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"1"}}]')),
+        _FRAMED,
+        {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
+    whole = (F.size(framed) == 2) & (F.get(framed, F.lit(1)).getField(_END) == "1") & text.rlike(r"\A[ \t\r\n]*\{")
+    first = F.get(framed, F.lit(0))
+    return F.when(whole & first.isNotNull(), F.struct(*(first.getField(f).alias(f) for f in WIRE_FIELDS)))
 
 
 def is_json_object(value: Column | str, parsed: Column) -> Column:
-    """True when ``value`` is valid UTF-8 holding exactly one JSON object."""
-    text = value_text(value)
-    return (
-        F.coalesce(F.is_valid_utf8(text), F.lit(False))
-        & text.rlike(r"^[ \t\r\n]*\{")
-        & parsed.isNotNull()
-        & parsed.getField(CORRUPT).isNull()
-    )
+    """True when ``value`` is valid UTF-8 and ``parsed``, its parsed form, is an object."""
+    return F.coalesce(F.is_valid_utf8(value_text(value)), F.lit(False)) & parsed.isNotNull()
 
 
 def to_json_bytes(*cols: Column) -> Column:

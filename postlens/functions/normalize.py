@@ -14,10 +14,10 @@ from postlens.functions.text import strip_ws as _strip
 
 # Scraped ISO time: four-digit year; month, day, hour, minute and second of one
 # or two digits; a fraction of one to six digits; upper-case 'T' and 'Z'.
-ISO_TIME = r"^(\d{4})-(\d{1,2})-(\d{1,2})T(\d{1,2}):(\d{1,2}):(\d{1,2})\.(\d{1,6})Z$"
+ISO_TIME = r"^(\d{4})-(\d{1,2})-(\d{1,2})T(\d{1,2}):(\d{1,2}):(\d{1,2})\.(\d{1,6})Z\z"
 
 # Wire time written by the encoder: 'yyyy-MM-dd HH:mm:ss', read as UTC.
-WIRE_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+WIRE_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
 
 _MICROS_PER_DAY = 86_400_000_000
 

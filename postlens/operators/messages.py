@@ -28,7 +28,7 @@ def decode_posts(messages: DataFrame, value_col: str = "value", with_status: boo
     ok = codec.is_json_object(F.col(value_col), F.col("_wire"))
     fields = {f: F.when(ok, F.col("_wire").getField(f)) for f in codec.WIRE_FIELDS}
     if not with_status:
-        fields = {f: F.when(F.col("_wire").getField(codec.CORRUPT).isNull(), F.col("_wire").getField(f)) for f in codec.WIRE_FIELDS}
+        fields = {f: F.col("_wire").getField(f) for f in codec.WIRE_FIELDS}
         return out.withColumns(fields).drop("_wire")
     text = codec.value_text(F.col(value_col))
     reason = (

@@ -29,8 +29,9 @@ def with_post_time(df: DataFrame) -> DataFrame:
 
 
 def with_engagement(df: DataFrame) -> DataFrame:
-    """Engagement score: likes plus reposts, each parsed (unparseable counts 0)."""
-    return df.withColumn("score", display_count("likes") + display_count("reposts"))
+    """Engagement score: likes plus reposts, each parsed (unparseable counts 0); capped at the largest long."""
+    total = F.try_add(display_count("likes"), display_count("reposts"))
+    return df.withColumn("score", F.coalesce(total, F.lit((1 << 63) - 1)))
 
 
 def top_n(df: DataFrame, n: int, order: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:

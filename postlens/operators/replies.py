@@ -5,11 +5,12 @@ Posts are keyed by url; a post's parent is its ``parent_url`` when non-empty.
 
 from __future__ import annotations
 
-import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlens.config import stored
 from postlens.functions.normalize import post_time
 
 
@@ -70,49 +71,40 @@ def thread_roots(posts: DataFrame) -> DataFrame:
 
     Every round joins each unfinished post's current ancestor to that
     ancestor's own pointer, doubling the distance covered, so a thread of depth
-    d takes about log2(d) rounds of one shuffle join each.  State is
-    checkpointed each round to keep the lineage short.  Posts still unfinished
-    after log2(n) + 1 rounds lie on or lead into a loop; their root and depth
-    are NULL.
+    d takes about log2(d) rounds.  Only unfinished posts move on; each round is
+    a written table, which keeps lineage and size estimates short.  A thread
+    has posts at every depth, so once a round finishes none, those left lie on
+    or lead into a loop; their root and depth are NULL.
     """
     base = posts.select("url", F.when(F.col("parent_url") != "", F.col("parent_url")).alias("parent"))
-    urls = base.select(F.col("url").alias("parent"), F.lit(True).alias("_known"))
-    linked = base.join(urls, "parent", "left")
-    state = linked.select(
-        "url",
-        F.when(F.col("_known"), F.col("parent")).otherwise(F.col("url")).alias("hop"),
-        F.when(F.col("_known"), F.lit(1)).otherwise(F.lit(0)).alias("steps"),
-        F.coalesce(~F.col("_known"), F.lit(True)).alias("done"),
-        F.when(F.col("_known").isNull() & F.col("parent").isNotNull(), F.col("parent")).alias("missing"),
-    ).checkpoint()
-    n = state.count()
-    rounds = int(math.ceil(math.log2(n + 1))) + 1 if n else 0
-    for _ in range(rounds):
-        if state.filter(~F.col("done")).limit(1).count() == 0:
-            break
-        target = state.select(
-            F.col("url").alias("hop"),
-            F.col("hop").alias("_hop"),
-            F.col("steps").alias("_steps"),
-            F.col("done").alias("_done"),
-            F.col("missing").alias("_missing"),
-        )
-        finished = state.filter(F.col("done"))
-        moved = (
-            state.filter(~F.col("done"))
-            .join(target, "hop")
-            .select(
-                "url",
-                F.col("_hop").alias("hop"),
-                (F.col("steps") + F.col("_steps")).alias("steps"),
-                F.col("_done").alias("done"),
-                F.col("_missing").alias("missing"),
-            )
-        )
-        state = finished.unionByName(moved).checkpoint()
-    return state.select(
-        "url",
-        F.when(F.col("done"), F.col("hop")).alias("root_url"),
-        F.when(F.col("done"), F.col("steps")).cast("int").alias("depth"),
-        F.when(F.col("done"), F.col("missing")).alias("missing_parent"),
+    top = (F.col("url").alias("hop"), F.lit(0).cast("long").alias("steps"))
+    nothing = F.lit(None).cast("string")
+    # Most posts have no parent; they are roots without a join.
+    roots = base.where("parent is null").select("url", *top, nothing.alias("missing"))
+    urls = base.select(F.col("url").alias("known"))
+    linked = base.where("parent is not null").join(urls, F.col("parent") == F.col("known"), "left")
+    orphans = linked.where("known is null").select("url", *top, F.col("parent").alias("missing"))
+    done = [stored(roots.union(orphans), "thread_roots")]
+    waiting = stored(
+        linked.where("known is not null").select("url", F.col("parent").alias("hop"), F.lit(1).cast("long").alias("steps")),
+        "thread_roots",
     )
+    while not waiting.isEmpty():
+        finished = reduce(DataFrame.union, done).select(
+            F.col("url").alias("via"), F.col("hop").alias("to"), F.col("steps").alias("more"), "missing", F.lit(True).alias("end"))
+        onward = waiting.select(
+            F.col("url").alias("via"), F.col("hop").alias("to"), F.col("steps").alias("more"), nothing.alias("missing"),
+            F.lit(False).alias("end"))
+        moved = stored(
+            waiting.join(finished.union(onward), F.col("hop") == F.col("via")).select(
+                "url", F.col("to").alias("hop"), (F.col("steps") + F.col("more")).alias("steps"), "missing", "end"),
+            "thread_roots",
+        )
+        ended = moved.where("end").drop("end")
+        waiting = moved.where("not end").drop("end", "missing")
+        if ended.isEmpty():
+            break
+        done.append(ended)
+    looped = waiting.select("url", nothing.alias("hop"), F.lit(None).cast("long").alias("steps"), nothing.alias("missing"))
+    return reduce(DataFrame.union, [*done, looped]).select(
+        "url", F.col("hop").alias("root_url"), F.col("steps").cast("int").alias("depth"), F.col("missing").alias("missing_parent"))

@@ -110,54 +110,53 @@ def sentiment(text: Column, weights: DataFrame) -> Column:
     return sentiment_label(cls, text)
 
 
-def score_text(df: DataFrame, text_col: str, weights: DataFrame, key: str | list[str] | None = None) -> DataFrame:
+def score_text(df: DataFrame, text_col: str, weights: DataFrame) -> DataFrame:
     """Add the three class scores and ``class`` for already-cleaned text.
 
-    NULL text gives NULL scores and class.  ``key`` (unique row id) is needed
-    only when the model is too large to ship to every task.
+    NULL text gives NULL scores and class.  A model without an intercept row
+    has intercepts of zero.  Models too large to ship to every task give the
+    same rows through a join.
     """
     n_terms = weights.count()
     if n_terms <= MODEL_BROADCAST_MAX_TERMS:
-        scorer = _token_scorer(weights)
-        s = scorer(tokens(F.col(text_col)))
+        s = _token_scorer(weights)(tokens(F.col(text_col)))
         out = df.withColumns({c: s.getField(c) for c in SCORE_COLUMNS})
     else:
-        if key is None:
-            raise ValueError("a row key is needed to score with a model this large")
-        out = _score_by_join(df, text_col, weights, [key] if isinstance(key, str) else list(key))
+        out = _score_by_join(df, text_col, weights)
     return out.withColumn("class", predicted_class(*(F.col(c) for c in SCORE_COLUMNS)))
 
 
-def _score_by_join(df: DataFrame, text_col: str, weights: DataFrame, key: list[str]) -> DataFrame:
-    # One row per token occurrence, joined to the weights and summed back per row.
-    per_token = (
-        df.select(*key, F.explode(tokens(F.col(text_col))).alias("term"))
+def _score_by_join(df: DataFrame, text_col: str, weights: DataFrame) -> DataFrame:
+    # Each distinct text is scored once: a row per token, joined to the weights and summed back per text.
+    texts = df.select(F.col(text_col).alias("_text")).where("_text is not null").distinct()
+    per_text = (
+        texts.select("_text", F.explode(tokens(F.col("_text"))).alias("term"))
         .join(weights.filter(F.col("term") != ""), "term")
-        .groupBy(*key)
+        .groupBy("_text")
         .agg(*(F.sum(w).alias(s) for w, s in zip(WEIGHT_COLUMNS, SCORE_COLUMNS)))
     )
-    intercept = weights.filter(F.col("term") == "").select(
-        *(F.col(w).alias(f"b_{s}") for w, s in zip(WEIGHT_COLUMNS, SCORE_COLUMNS))
+    # An aggregate without keys is always one row, also when the model has no intercept.
+    intercept = weights.filter(F.col("term") == "").agg(
+        *(F.coalesce(F.first(w), F.lit(0.0)).alias(f"b_{s}") for w, s in zip(WEIGHT_COLUMNS, SCORE_COLUMNS))
     )
-    out = df.join(per_token, key, "left").crossJoin(F.broadcast(intercept.limit(1)))
+    out = df.join(per_text, F.col(text_col) == F.col("_text"), "left").crossJoin(F.broadcast(intercept))
     return out.withColumns(
         {
             s: F.when(F.col(text_col).isNotNull(), F.coalesce(F.col(s), F.lit(0.0)) + F.col(f"b_{s}"))
             for s in SCORE_COLUMNS
         }
-    ).drop(*(f"b_{s}" for s in SCORE_COLUMNS))
+    ).drop("_text", *(f"b_{s}" for s in SCORE_COLUMNS))
 
 
 def label_posts(
     df: DataFrame,
     weights: DataFrame,
     content_col: str = "content",
-    key: str | list[str] | None = None,
     keep_scores: bool = False,
 ) -> DataFrame:
     """Clean ``content_col``, score it and add ``cleaned_content`` and ``sentiment``."""
     out = df.withColumn("cleaned_content", cleaned(F.col(content_col)))
-    out = score_text(out, "cleaned_content", weights, key)
+    out = score_text(out, "cleaned_content", weights)
     out = out.withColumn("sentiment", sentiment_label(F.col("class"), F.col(content_col)))
     if not keep_scores:
         out = out.drop(*SCORE_COLUMNS, "class")
@@ -219,15 +218,13 @@ def fit_weights(
     df: DataFrame,
     text_col: str = "text",
     label_col: str = "label",
-    max_terms: int = 100_000,
     min_docs: int = 2,
     reg: float = 0.1,
 ) -> DataFrame:
     """Fit a multinomial logistic model on cleaned text and return it as a weights table.
 
-    Features are raw token counts over a vocabulary of at most ``max_terms``
-    terms seen in at least ``min_docs`` texts, so the exported table has a
-    fixed upper size.  Labels -1, 0, 1 are shifted to MLlib's 0, 1, 2 and back.
+    Features are raw token counts over every term seen in at least
+    ``min_docs`` texts.  Labels -1, 0, 1 are shifted to MLlib's 0, 1, 2 and back.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -238,7 +235,7 @@ def fit_weights(
     )
     pipeline = Pipeline(
         stages=[
-            CountVectorizer(inputCol="_tokens", outputCol="_x", vocabSize=max_terms, minDF=min_docs),
+            CountVectorizer(inputCol="_tokens", outputCol="_x", vocabSize=(1 << 31) - 1, minDF=min_docs),
             LogisticRegression(
                 featuresCol="_x", labelCol="_y", family="multinomial", regParam=reg, elasticNetParam=0.0, maxIter=200
             ),

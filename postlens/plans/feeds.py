@@ -68,8 +68,9 @@ def store_posts_by_day(spark: SparkSession, tables_dir: str, output: str | None
     Reads that filter on ``post_date`` then open only the matching folders.
     """
     output = output or run_dir(spark, "posts_by_day")
-    normalised_posts(read_table(spark, tables_dir, "crawled_posts")).write.mode("overwrite").partitionBy(
-        "post_date"
-    ).parquet(output)
+    posts = normalised_posts(read_table(spark, tables_dir, "crawled_posts"))
+    # Each task holds a range of dates, or a part of a busy one, so files follow the data and not tasks x dates.
+    ranged = posts.repartitionByRange("post_date", "record_id")
+    ranged.write.mode("overwrite").partitionBy("post_date").parquet(output)
     stored = spark.read.parquet(output)
     return stored.select(*(c for c in stored.columns if c != "post_date"), "post_date")

@@ -66,7 +66,7 @@ FROM r
 def predict_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three linear class scores of each post and the winning class."""
     posts = read_table(spark, tables_dir, POSTS).filter(F.col("content").isNotNull())
-    scored = sm.label_posts(posts, _weights(spark, tables_dir), key="record_id", keep_scores=True)
+    scored = sm.label_posts(posts, _weights(spark, tables_dir), keep_scores=True)
     return scored.select("record_id", *sm.SCORE_COLUMNS, "class")
 
 
@@ -84,7 +84,7 @@ FROM {source} x LEFT JOIN ({scores_sql(source, key, text)}) s USING ({key})
 def label_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each post's sentiment name, 'Error' when it has no content."""
     posts = read_table(spark, tables_dir, POSTS)
-    return sm.label_posts(posts, _weights(spark, tables_dir), key="record_id").select("record_id", "sentiment")
+    return sm.label_posts(posts, _weights(spark, tables_dir)).select("record_id", "sentiment")
 
 
 LABEL_SENTIMENT_SQL = _label_sql("crawled_posts", "record_id", "content")
@@ -93,7 +93,7 @@ LABEL_SENTIMENT_SQL = _label_sql("crawled_posts", "record_id", "content")
 def labelled_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every collected row with its cleaned content and sentiment."""
     posts = read_table(spark, tables_dir, POSTS).select("record_id", "url", "author", "timestamp", "content")
-    out = sm.label_posts(posts, _weights(spark, tables_dir), key="record_id")
+    out = sm.label_posts(posts, _weights(spark, tables_dir))
     return out.select("record_id", "url", "author", "timestamp", "cleaned_content", "sentiment")
 
 
@@ -143,7 +143,7 @@ def latest_labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
         "url", "author", "timestamp", "content", "crawled_at", "record_id"
     )
     latest = ops.latest_copies(posts)
-    return sm.label_posts(latest, _weights(spark, tables_dir), key="record_id")
+    return sm.label_posts(latest, _weights(spark, tables_dir))
 
 
 # Latest copy per non-empty url, for the DuckDB statements.

@@ -8,9 +8,6 @@ lines and broken lines are skipped.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,27 +44,6 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     return parse_feed_lines(lines).select("file_name", *codec.WIRE_FIELDS)
 
 
-def _as_arrays(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    # One JSON array per task: '[' first, a comma after every object but the last, ']' at the end.
-    held = None
-    opened = False
-    for batch in batches:
-        for line in batch["json"]:
-            if held is not None:
-                yield pd.DataFrame({"value": [held + ","]})
-            elif not opened:
-                yield pd.DataFrame({"value": ["["]})
-                opened = True
-            held = line
-    if held is not None:
-        yield pd.DataFrame({"value": [held, "]"]})
-
-
 def write_feed(posts: DataFrame, path: str) -> None:
-    """Write four-field post rows as UTF-8 JSON feed files (one array per task).
-
-    Objects are encoded in the JVM; the per-task pass only adds brackets and
-    commas.  Non-ASCII text is written as is.
-    """
-    objects = posts.select(F.to_json(F.struct(*codec.WIRE_FIELDS), {"ignoreNullFields": "false"}).alias("json"))
-    objects.mapInPandas(_as_arrays, "value string").write.mode("overwrite").text(path)
+    """Write four-field post rows as UTF-8 JSON files, one object per line; NULLs are written as null."""
+    posts.select(*codec.WIRE_FIELDS).write.mode("overwrite").option("ignoreNullFields", "false").json(path)

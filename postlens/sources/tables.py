@@ -9,20 +9,9 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Read table ``name``; column pruning and filters reach the Parquet scan.
-
-    With ``spread``, a table whose scan yields fewer splits than the cluster
-    has task slots (a few large unsplittable files) is dealt round-robin over
-    the slots, so row-wise work uses every core.  Tables stored in many splits
-    are read as they are, without a shuffle.
-    """
-    df = spark.read.parquet(table_path(tables_dir, name))
-    if spread:
-        slots = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < slots:
-            df = df.repartition(slots)
-    return df
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read table ``name`` as it is stored; column pruning and filters reach the Parquet scan."""
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -92,31 +92,22 @@ def read_folder_topic(spark: SparkSession, path: str, topic: str | None = None)
     return df
 
 
-# Largest message value a broker accepts by default (bytes).
-MAX_MESSAGE_BYTES = 1_048_576
-
-
 def publish(
     messages: DataFrame,
     target: KafkaTopic | str,
     log_path: str | None = None,
-    max_bytes: int = MAX_MESSAGE_BYTES,
     retries: int = 1,
     replace: bool = False,
 ) -> None:
     """Publish prepared messages, withholding and logging those that cannot be sent.
 
     ``messages`` has ``topic, key, value, partition`` and optionally
-    ``record_id``.  A NULL value (the record failed to encode) or one above
-    ``max_bytes`` is withheld and logged with its error; the rest go to
-    ``target`` (a Kafka topic, or a Parquet folder standing in for one) with
+    ``record_id``.  A NULL value (the record failed to encode) is withheld and
+    logged with its error; all others, whatever their size, go to ``target`` (a Kafka topic, or a Parquet folder standing in for one) with
     ``retries`` retries per send, and are logged with their size.
     """
     size = F.octet_length("value")
-    error = (
-        F.when(F.col("value").isNull(), F.lit("record could not be encoded"))
-        .when(size > max_bytes, F.concat(F.lit("message of "), size.cast("string"), F.lit(" bytes is too large")))
-    )
+    error = F.when(F.col("value").isNull(), F.lit("record could not be encoded"))
     marked = messages.withColumn("_error", error)
     sendable = marked.filter(F.col("_error").isNull()).drop("_error")
     if isinstance(target, KafkaTopic):

@@ -151,7 +151,7 @@ def test_scoring_rule(spark, fixed_model, by_join, monkeypatch):
     if by_join:
         monkeypatch.setattr(sm, "MODEL_BROADCAST_MAX_TERMS", 0)
     df = spark.createDataFrame([(i, t) for i, (t, _, _) in enumerate(LABELS)], "i int, text string")
-    scored = sm.score_text(df, "text", fixed_model, key="i")
+    scored = sm.score_text(df, "text", fixed_model)
     scored = scored.withColumn("sentiment", sm.sentiment_label(F.col("class"), F.col("text"))).orderBy("i").collect()
     for row, (_, label, scores) in zip(scored, LABELS):
         assert row["sentiment"] == label

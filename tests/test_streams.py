@@ -81,7 +81,7 @@ def test_publish_stream_equals_batch(spark, odd):
     posts = spark.read.parquet(os.path.join(odd, "crawled_posts.parquet"))
     runs = spark.read.parquet(os.path.join(odd, "crawl_runs.parquet"))
     prepared = messages.prepare_post_messages(posts, runs)
-    want = bag(prepared.filter(F.col("value").isNotNull() & (F.octet_length("value") <= tp.MAX_MESSAGE_BYTES)),
+    want = bag(prepared.filter(F.col("value").isNotNull()),
                ["topic", "key", "partition", "value"])
     assert got == want
 
