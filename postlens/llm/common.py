@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from postlens.config import run_dir
-
 # White space as the corpus contracts use it: blank and the controls from tab to carriage return.
 SPACES = r"[ \t-\r]+"
 
@@ -25,16 +23,6 @@ def fresh_name(df: DataFrame, stem: str) -> str:
     return stem
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` under the shared checkpoint folder and read it back.
-
-    Cuts the lineage: a lost executor costs a re-read, not a recomputation of everything before.
-    """
-    path = f"{run_dir(df.sparkSession, job)}/table"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def bound(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once and hand it to ``body``, which may use it inside its own lambdas."""
     return F.get(F.transform(F.array(value), body), F.lit(0))

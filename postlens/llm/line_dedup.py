@@ -6,8 +6,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlens.config import stored
 from postlens.llm.buffers import BASE, mix, powers
-from postlens.llm.common import fresh_name, map_texts, stored
+from postlens.llm.common import fresh_name, map_texts
 
 # Shorter lines ("Yes.", "}") recur in clean text and say nothing about copying.
 MIN_CHARS = 30

@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlens.config import stored
 from postlens.llm.buffers import BASE, gram_hashes, mix, text_bytes, words
-from postlens.llm.common import byte_slices, stored
+from postlens.llm.common import byte_slices
 
 SHINGLE = 5
 THRESHOLD = 0.8

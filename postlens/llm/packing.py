@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from postlens.llm.common import map_texts, rank_within, stored
+from postlens.config import stored
+from postlens.llm.common import map_texts, rank_within
 
 CAPACITY = 2048
 # Branches that one search for a filling may open before its best filling so far is taken.

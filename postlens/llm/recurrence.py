@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlens.config import stored
 from postlens.llm.buffers import gram_hashes, prefix_hashes, span_hashes, text_bytes, words
-from postlens.llm.common import byte_slices, stored
+from postlens.llm.common import byte_slices
 
 RUN = "struct<anchor:bigint,at:int,lo:int,hi:int>"
 SLICE = 1 << 20

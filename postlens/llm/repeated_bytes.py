@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlens.config import stored
 from postlens.llm.buffers import prefix_hashes, span_hashes
-from postlens.llm.common import bound, map_texts, stored
+from postlens.llm.common import bound, map_texts
 from postlens.llm.recurrence import covered, keyed_texts, per_text, recurring_runs, spans, with_texts
 
 WINDOW = 100

@@ -7,7 +7,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.llm.common import bound, map_texts, split_words, stored
+from postlens.config import stored
+from postlens.llm.common import bound, map_texts, split_words
 from postlens.llm.recurrence import covered, keyed_texts, per_text, recurring_runs, spans, with_texts
 
 WINDOW = 35

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.llm.common import rank_within, stored
+from postlens.config import stored
+from postlens.llm.common import rank_within
 
 # Slices that the interleaved order is counted and sorted in; each holds that fraction of the table.
 SLICES = 4096
