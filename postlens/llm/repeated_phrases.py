@@ -22,7 +22,8 @@ def _single_windows(texts: DataFrame, window: int) -> DataFrame:
     runs, at the edges of passages, are single windows compared.
     """
     def cut(words):
-        return F.transform("runs", lambda r: F.struct(r, F.slice(words, r["lo"] + 1, r["hi"] - r["lo"] + window)))
+        return F.transform("runs", lambda r: F.struct(
+            r, F.array_join(F.slice(words, r["lo"] + 1, r["hi"] - r["lo"] + window), " ")))
 
     # Runs are cut out before they become rows, so no row carries its whole text.
     parts = texts.select("doc_id", "text_key", F.inline(bound(split_words(F.col("text")), cut)).alias("run", "words"))
@@ -32,10 +33,12 @@ def _single_windows(texts: DataFrame, window: int) -> DataFrame:
     wholes = stored(
         runs.groupBy("anchor", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("place", "words")).alias("first")), "runs")
     several = wholes.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("anchor")
-    starts = F.explode(F.sequence(F.lit(0), F.col("first.place.hi") - F.col("first.place.lo")))
-    single = wholes.join(several, "anchor").select("anchor", "n", "first", starts.alias("i")).select(
-        "anchor", "n", F.xxhash64(F.slice("first.words", F.col("i") + 1, window)).alias("window"),
-        F.struct("first.place.doc_id", "first.place.text_key", (F.col("first.place.lo") + F.col("i")).alias("at")).alias("place"))
+    windows = bound(F.split("first.words", " "), lambda words: F.transform(
+        F.sequence(F.lit(1), F.size(words) - window + 1), lambda i: F.xxhash64(F.slice(words, i, window))))
+    starts = F.posexplode(windows)
+    single = wholes.join(several, "anchor").select("anchor", "n", "first.place", starts.alias("i", "window")).select(
+        "anchor", "n", "window",
+        F.struct("place.doc_id", "place.text_key", (F.col("place.lo") + F.col("i")).alias("at")).alias("place"))
     once = single.groupBy("anchor", "window").agg(F.sum("n").alias("n"), F.min("place").alias("place")).where("n = 1")
     at = F.col("place.at")
     return once.groupBy("place.doc_id", "place.text_key").agg(F.collect_list(F.struct(at.alias("lo"), at.alias("hi"))).alias("spared"))
