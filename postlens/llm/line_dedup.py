@@ -101,9 +101,9 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
     firsts = lines.select("line", "at").join(_near_repeats(lines, keyed), "line", "left_anti")
     kept = firsts.groupBy(F.col("at.doc_id").alias("_id"), F.col("at.text_key").alias("_key")).agg(
         F.collect_set("at.n").alias("_kept"))
-    # The row travels whole, so its extra columns can't clash with the ones added here.
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text", F.xxhash64("text").alias("key"))
-    lines_of = F.split("text", "\n")
+    # The row travels whole, so its extra columns can't clash with the ones added here; the text goes along once.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", F.xxhash64("text").alias("key"))
+    lines_of = F.split("row.text", "\n")
     judged = F.filter(F.transform(lines_of, lambda x, i: F.when(_judged(x, min_chars), i)), lambda i: i.isNotNull())
     done = (
         rows.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key")), "left")
@@ -112,7 +112,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
         .withColumn("left", F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed"))
         .withColumn("rest", F.array_join(F.transform("left", lambda i: F.get("lines", i)), "\n"))
     )
-    text = F.when(F.size("removed") > 0, F.col("rest")).otherwise(F.col("text"))
+    text = F.when(F.size("removed") > 0, F.col("rest")).otherwise(F.col("row.text"))
     info = F.struct(
         F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"), F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"))
     return done.select(
