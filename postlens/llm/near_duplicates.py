@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.config import stored
@@ -17,6 +17,8 @@ SHINGLE = 5
 THRESHOLD = 0.8
 # 32 bands of 6 values find a pair of similarity 0.8 with a chance of 0.99994.
 BANDS, ROWS = 32, 6
+# Most members of a bucket that are compared with all others in one round.
+MAX_LEADERS = 512
 
 
 def shingles(word_hashes: np.ndarray, n: int = SHINGLE) -> np.ndarray:
@@ -86,7 +88,7 @@ def _bags(column: pa.Array) -> list[np.ndarray]:
 
 
 def _band_keys(docs: DataFrame) -> DataFrame:
-    """``key`` and ``bands`` for each row with words."""
+    """``key``, ``bands`` and ``size``, the number of shingles, for each row with words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in byte_slices(batch, "text", 1 << 20):
@@ -99,9 +101,11 @@ def _band_keys(docs: DataFrame) -> DataFrame:
                 for row in range(ROWS):
                     keys = mix(keys * BASE + grid[:, :, row])
                 lists = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), keys.ravel().view(np.int64))
-                yield pa.RecordBatch.from_arrays([part.column("key").take(pa.array(full)), lists], names=["key", "bands"])
+                sizes = pa.array([len(bags[i]) for i in full], pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("key").take(pa.array(full)), lists, sizes], names=["key", "bands", "size"])
 
-    return docs.select("key", "text").mapInArrow(run, "key binary, bands array<long>")
+    return docs.select("key", "text").mapInArrow(run, "key binary, bands array<long>, size long")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -146,32 +150,41 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
     never duplicates and keep their own id; repeated rows share a class.
 
     A bucket of candidates is never expanded into pairs.  Its smallest member is compared with all others; those that
-    differ from it go on, and the smallest of them is next compared with the whole bucket, until none is left.
+    differ from it go on, and the two smallest of them are next compared with the whole bucket, then four, and so on
+    until none is left.  Pairs whose numbers of shingles alone rule out ``threshold`` are not compared.
     """
     keyed = docs.select("doc_id", "text", F.unhex(F.md5(F.coalesce(F.col("text"), F.lit("")).cast("binary"))).alias("key"))
     firsts = keyed.groupBy("key").agg(F.min("doc_id").alias("first"))
-    banded = _band_keys(keyed).groupBy("key").agg(F.first("bands").alias("bands"))
-    members = stored(banded.select("key", F.explode("bands").alias("bucket")), "bands")
+    banded = _band_keys(keyed).groupBy("key").agg(
+        F.first("bands").alias("bands"), F.first("size").alias("size"))
+    members = stored(banded.select("key", "size", F.explode("bands").alias("bucket")), "bands")
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     buckets = stored(members.join(shared, "bucket"), "buckets")
     needed = buckets.select("key").distinct()
     texts = stored(keyed.select("key", "text").join(needed, "key", "left_semi").dropDuplicates(["key"]), "texts")
-    links, open_, compared = None, buckets, None
+    links, open_, compared, lead = None, buckets, None, 1
     while True:
-        leaders = open_.groupBy("bucket").agg(F.min("key").alias("a"))
-        pairs = buckets.join(leaders, "bucket").where("key <> a").select("a", F.col("key").alias("b")).distinct()
+        turn = F.row_number().over(Window.partitionBy("bucket").orderBy("key"))
+        leaders = stored(
+            open_.withColumn("turn", turn).where(F.col("turn") <= lead).select(
+                "bucket", F.col("key").alias("leader"), F.col("size").alias("leader_size")), "leaders")
+        reach = F.least("size", "leader_size") / F.greatest("size", "leader_size")
+        pairs = buckets.join(leaders, "bucket").where((F.col("key") != F.col("leader")) & (reach >= threshold)).select(
+            F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct()
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
         pairs = stored(pairs, "pairs")
         found = stored(_verified(pairs, texts, threshold), "links")
         links = found if links is None else links.union(found)
         compared = pairs if compared is None else compared.union(pairs)
-        # Done with a bucket: its leader, and whatever the leader is linked with.
-        led = open_.join(leaders, "bucket").where("key <> a")
-        open_ = stored(led.join(links.withColumnRenamed("b", "key"), ["a", "key"], "left_anti").select("key", "bucket"), "open")
-        # A single member left over has met all others as they led.
+        # Done with a bucket: its leaders, and whatever they are linked with.
+        linked = links.union(links.select("b", "a")).toDF("leader", "key")
+        done = leaders.select("bucket", F.col("leader").alias("key")).union(
+            leaders.join(linked, "leader").select("bucket", "key"))
+        open_ = stored(open_.join(done, ["bucket", "key"], "left_anti"), "open")
         if open_.isEmpty():
             break
+        lead = min(2 * lead, MAX_LEADERS)
     labels = linked_groups(links)
     # Labels are keys; a class is named by its smallest document.
     classes = firsts.join(labels, "key", "left").select("key", "first", F.coalesce("label", "key").alias("label"))
