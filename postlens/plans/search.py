@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.config import bounded_broadcast
-from postlens.functions.normalize import display_count, post_time
+from postlens.functions.normalize import post_time
 from postlens.operators import posts as ops
 from postlens.operators import ranking as rk
 from postlens.operators.search import match_keywords
@@ -114,12 +114,12 @@ def crawl_search_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     posts = read_table(spark, tables_dir, POSTS).select(
         "url", "content", "language", "timestamp", "likes", "reposts", "crawled_at", "record_id"
     )
-    candidates = ops.latest_copies(posts).select(
+    candidates = rk.with_engagement(ops.latest_copies(posts)).select(
         "url",
         "content",
         "language",
         post_time("timestamp").alias("post_time"),
-        (display_count("likes") + display_count("reposts")).alias("score"),
+        "score",
     )
     candidates = candidates.filter(F.col("post_time").isNotNull())
     matched = match_keywords(candidates, "url", "content", runs).join(candidates.drop("content"), "url")
