@@ -17,8 +17,12 @@ SHINGLE = 5
 THRESHOLD = 0.8
 # 32 bands of 6 values find a pair of similarity 0.8 with a chance of 0.99994.
 BANDS, ROWS = 32, 6
-# Most members of a bucket that are compared with all others in one round.
-MAX_LEADERS = 512
+# Places of the longer signature that tells candidates apart, kept at two bits each.
+SKETCH = 768
+# Members of each bucket that are compared with all others: one in the first round, then this many times more each round.
+LEADER_GROWTH = 8
+# Large buckets are dealt out in blocks of about this many members, each of which meets all the bucket's leaders.
+BLOCK = 1024
 
 
 def shingles(word_hashes: np.ndarray, n: int = SHINGLE) -> np.ndarray:
@@ -87,8 +91,11 @@ def _bags(column: pa.Array) -> list[np.ndarray]:
     return [shingles(hashed[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)]
 
 
-def _band_keys(docs: DataFrame) -> DataFrame:
-    """``key``, ``bands`` and ``size``, the number of shingles, for each row with words."""
+def _signed(docs: DataFrame) -> DataFrame:
+    """``key``, ``bands``, ``marks`` and ``size``, the number of shingles, for each row with words.
+
+    ``bands`` are the buckets that a document belongs to and ``marks`` the lower halves of their numbers.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in byte_slices(batch, "text", 1 << 20):
@@ -101,11 +108,86 @@ def _band_keys(docs: DataFrame) -> DataFrame:
                 for row in range(ROWS):
                     keys = mix(keys * BASE + grid[:, :, row])
                 lists = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), keys.ravel().view(np.int64))
+                marks = pa.array([row.tobytes() for row in keys.astype(np.uint32)], pa.binary())
                 sizes = pa.array([len(bags[i]) for i in full], pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("key").take(pa.array(full)), lists, sizes], names=["key", "bands", "size"])
+                    [part.column("key").take(pa.array(full)), lists, marks, sizes], names=["key", "bands", "marks", "size"])
+
+    return docs.select("key", "text").mapInArrow(run, "key binary, bands array<long>, marks binary, size long")
+
+
+def packed_sketch(bag: np.ndarray) -> np.ndarray:
+    """The two lowest bits of each place of a bag's longer signature, 32 places to a number."""
+    low = (bag_signature(bag, SKETCH) & np.uint64(3)).reshape(-1, 32)
+    return np.bitwise_or.reduce(low << np.arange(0, 64, 2, dtype=np.uint64), axis=1)
+
+
+def places_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """In how many places each row of packed sketches differs from the other's."""
+    apart = a ^ b
+    return np.bitwise_count((apart | apart >> np.uint64(1)) & np.uint64(0x5555555555555555)).sum(axis=1, dtype=np.int64)
+
+
+def _sketched(texts: DataFrame) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in byte_slices(batch, "text", 1 << 20):
+                sketches = [packed_sketch(bag).tobytes() for bag in _bags(part.column("text"))]
+                yield pa.RecordBatch.from_arrays([part.column("key"), pa.array(sketches, pa.binary())], names=["key", "sketch"])
+
+    return texts.select("key", "text").mapInArrow(run, "key binary, sketch binary")
+
+
+def _likely(buckets: DataFrame, leaders: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``(a, b)`` of a leader and a member of another group whose sizes and signatures don't rule ``threshold`` out.
+
+    Unlike places agree in two bits by chance one time in four.  The number of places apart strays from its mean by a
+    known deviation; four of them are allowed for, which misses a pair less often than the buckets do.  A pair that
+    shares several buckets is compared in the first of them only.  Rows stream through with the leaders of each block
+    first, so a task holds one batch and one block's leaders.
+    """
+    apart = 0.75 * (1 - threshold)
+    most = SKETCH * apart + 4 * (SKETCH * apart * (1 - apart)) ** 0.5
+    columns = ["bucket", "block", "leads", "key", "label", "size", "sketch", "marks"]
+    members = buckets.where("not led").withColumn("leads", F.lit(False)).withColumn(
+        "block", F.pmod(F.xxhash64("key"), F.col("blocks")))
+    everywhere = leaders.withColumn("leads", F.lit(True)).withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    rows = everywhere.select(columns).union(members.select(columns)).repartition("bucket", "block").sortWithinPartitions(
+        "bucket", "block", F.desc("leads"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
+            bucket, block, leads, size = (table.column(c).to_numpy() for c in ("bucket", "block", "leads", "size"))
+            label = np.frombuffer(b"".join(table.column("label").to_pylist()), "S16")
+            sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(-1, SKETCH // 32)
+            marks = np.frombuffer(b"".join(table.column("marks").to_pylist()), np.uint32).reshape(-1, BANDS)
+            here = bucket.astype(np.uint32)[:, None]
+            keys = table.column("key").combine_chunks()
+            at = np.append(0, np.cumsum((bucket[1:] != bucket[:-1]) | (block[1:] != block[:-1])))
+            leader, member = np.flatnonzero(leads), np.flatnonzero(~leads)
+            first = np.searchsorted(at[leader], at[member])
+            count = np.searchsorted(at[leader], at[member], side="right") - first
+            before = np.append(0, np.cumsum(count))
+            cuts = np.unique(np.append(np.searchsorted(before, np.arange(0, before[-1], 1 << 16)), len(member)))
+            for low, high in zip(cuts[:-1], cuts[1:], strict=True):
+                n = count[low:high]
+                x = np.repeat(member[low:high], n)
+                y = leader[np.arange(before[low], before[high]) - np.repeat(before[low:high] - first[low:high], n)]
+                fit = (label[x] != label[y]) & (np.minimum(size[x], size[y]) >= threshold * np.maximum(size[x], size[y]))
+                x, y = x[fit], y[fit]
+                new = ~((marks[x] == marks[y]) & (marks[x] < here[x])).any(axis=1)
+                x, y = x[new], y[new]
+                close = places_apart(sketch[x], sketch[y]) <= most
+                yield pa.RecordBatch.from_arrays([keys.take(pa.array(i[close])) for i in (x, y)], names=["a", "b"])
+            held = table.take(pa.array(leader[at[leader] == at[-1]])).combine_chunks().to_batches()
+            held = held[0] if held else None
 
-    return docs.select("key", "text").mapInArrow(run, "key binary, bands array<long>, size long")
+    pairs = rows.mapInArrow(run, "a binary, b binary")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -149,43 +231,42 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
     more; classes are the connected groups.  Equal texts are one member.  Texts without words, NULL included, are
     never duplicates and keep their own id; repeated rows share a class.
 
-    A bucket of candidates is never expanded into pairs.  Its smallest member is compared with all others; those that
-    differ from it go on, and the two smallest of them are next compared with the whole bucket, then four, and so on
-    until none is left.  Pairs whose numbers of shingles alone rule out ``threshold`` are not compared.
+    A bucket of candidates is never expanded into pairs.  One leader is compared with the other members, and the links
+    found anywhere join members into groups.  Only buckets that still hold several groups go on: there the members
+    outside the largest group lead in turn, 8 in the second round, then 64 and so on, and are compared with the other
+    groups.  A bucket is done when all members outside its largest group have led, so no pair of different groups is
+    left out.  Signatures and numbers of shingles rule most unlike pairs out; the rest are compared by text.
     """
     keyed = docs.select("doc_id", "text", F.unhex(F.md5(F.coalesce(F.col("text"), F.lit("")).cast("binary"))).alias("key"))
     firsts = keyed.groupBy("key").agg(F.min("doc_id").alias("first"))
-    banded = _band_keys(keyed).groupBy("key").agg(
-        F.first("bands").alias("bands"), F.first("size").alias("size"))
-    members = stored(banded.select("key", "size", F.explode("bands").alias("bucket")), "bands")
-    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    buckets = stored(members.join(shared, "bucket"), "buckets")
+    signed = stored(_signed(keyed).groupBy("key").agg(*[F.first(c).alias(c) for c in ("bands", "marks", "size")]), "signatures")
+    members = signed.select("key", "size", F.explode("bands").alias("bucket"))
+    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # A text that others were made from shares more with them than they share with each other, so it is the best leader.
+    central = F.sum("n").over(Window.partitionBy("key")).alias("central")
+    buckets = stored(members.join(shared, "bucket").select("bucket", "key", "size", central, F.lit(False).alias("led")), "buckets")
     needed = buckets.select("key").distinct()
     texts = stored(keyed.select("key", "text").join(needed, "key", "left_semi").dropDuplicates(["key"]), "texts")
-    links, open_, compared, lead = None, buckets, None, 1
+    buckets = buckets.join(stored(_sketched(texts).join(signed.select("key", "marks"), "key"), "sketches"), "key")
+    labels = needed.select("key", F.col("key").alias("label")).limit(0)
+    lead = 1
     while True:
-        turn = F.row_number().over(Window.partitionBy("bucket").orderBy("key"))
-        leaders = stored(
-            open_.withColumn("turn", turn).where(F.col("turn") <= lead).select(
-                "bucket", F.col("key").alias("leader"), F.col("size").alias("leader_size")), "leaders")
-        reach = F.least("size", "leader_size") / F.greatest("size", "leader_size")
-        pairs = buckets.join(leaders, "bucket").where((F.col("key") != F.col("leader")) & (reach >= threshold)).select(
-            F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct()
-        if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "pairs")
-        found = stored(_verified(pairs, texts, threshold), "links")
-        links = found if links is None else links.union(found)
-        compared = pairs if compared is None else compared.union(pairs)
-        # Done with a bucket: its leaders, and whatever they are linked with.
-        linked = links.union(links.select("b", "a")).toDF("leader", "key")
-        done = leaders.select("bucket", F.col("leader").alias("key")).union(
-            leaders.join(linked, "leader").select("bucket", "key"))
-        open_ = stored(open_.join(done, ["bucket", "key"], "left_anti"), "open")
-        if open_.isEmpty():
+        grouped = buckets.select("bucket", "key", "size", "sketch", "marks", "central", "led").join(labels, "key", "left").withColumn(
+            "label", F.coalesce("label", "key"))
+        largest = grouped.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket").agg(
+            F.max(F.struct("n", "label")).getField("label").alias("top"), F.count(F.lit(1)).alias("groups"),
+            F.ceil(F.sum("n") / BLOCK).alias("blocks")).where("groups > 1").drop("groups")
+        buckets = stored(grouped.join(largest, "bucket"), "buckets")
+        turn = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("central"), "key"))
+        leaders = stored(buckets.where("not led and label <> top").withColumn("turn", turn).where(F.col("turn") <= lead), "leaders")
+        if leaders.isEmpty():
             break
-        lead = min(2 * lead, MAX_LEADERS)
-    labels = linked_groups(links)
+        found = stored(_verified(_likely(buckets, leaders, threshold), texts, threshold), "links")
+        # A group's members stay linked through its label.
+        labels = linked_groups(labels.where("key <> label").toDF("a", "b").union(found))
+        leads = leaders.select("bucket", "key", F.lit(True).alias("leads"))
+        buckets = buckets.join(leads, ["bucket", "key"], "left").withColumn("led", F.col("led") | F.col("leads").isNotNull())
+        lead *= LEADER_GROWTH
     # Labels are keys; a class is named by its smallest document.
     classes = firsts.join(labels, "key", "left").select("key", "first", F.coalesce("label", "key").alias("label"))
     named = classes.groupBy("label").agg(F.min("first").alias("class_id"))

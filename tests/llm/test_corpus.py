@@ -163,8 +163,7 @@ def test_signatures_agree_as_often_as_bags_overlap():
     assert abs(np.mean(error)) < 0.02
 
 
-def test_near_duplicates_match_all_pairs(docs, texts):
-    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+def classes_by_all_pairs(texts: dict) -> dict:
     bags = {}
     for k, t in texts.items():
         words = t.lower().split()
@@ -175,7 +174,29 @@ def test_near_duplicates_match_all_pairs(docs, texts):
             if a < b and (bags[a] & bags[b]).total() >= 0.8 * max(1, (bags[a] | bags[b]).total()):
                 low, high = sorted((root[a], root[b]))
                 root = {k: low if r == high else r for k, r in root.items()}
-    assert got == root
+    return root
+
+
+def test_near_duplicates_match_all_pairs(docs, texts):
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert got == classes_by_all_pairs(texts)
+
+
+def test_near_duplicates_of_one_family_over_many_blocks(spark, monkeypatch):
+    """Copies with more and more words changed: some are linked with the first text, some with each other, some with none."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 8)
+    rng = random.Random(11)
+    first = [f"w{rng.randrange(10**6)}" for _ in range(150)]
+    family = {0: " ".join(first)}
+    for i in range(1, 90):
+        words = list(first)
+        for at in rng.sample(range(150), 1 + i % 9):
+            words[at] = f"x{rng.randrange(10**6)}"
+        family[i] = " ".join(words)
+    rows = spark.createDataFrame(list(family.items()), "doc_id long, text string")
+    want = classes_by_all_pairs(family)
+    assert 1 < len(set(want.values())) < 60
+    assert {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(rows).collect()} == want
 
 
 def test_lines_one_edit_apart_go(spark):
