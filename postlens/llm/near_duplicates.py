@@ -20,7 +20,7 @@ BANDS, ROWS = 32, 6
 # Places of the longer signature that tells candidates apart, kept at two bits each.
 SKETCH = 768
 # Members of each bucket that are compared with all others: one in the first round, then this many times more each round.
-LEADER_GROWTH = 8
+LEADER_GROWTH = 32
 # Large buckets are dealt out in blocks of about this many members, each of which meets all the bucket's leaders.
 BLOCK = 1024
 
@@ -138,7 +138,7 @@ def _sketched(texts: DataFrame) -> DataFrame:
     return texts.select("key", "text").mapInArrow(run, "key binary, sketch binary")
 
 
-def _likely(buckets: DataFrame, leaders: DataFrame, threshold: float) -> DataFrame:
+def _likely(buckets: DataFrame, leaders: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
     """Pairs ``(a, b)`` of a leader and a member of another group whose sizes and signatures don't rule ``threshold`` out.
 
     Unlike places agree in two bits by chance one time in four.  The number of places apart strays from its mean by a
@@ -148,11 +148,11 @@ def _likely(buckets: DataFrame, leaders: DataFrame, threshold: float) -> DataFra
     """
     apart = 0.75 * (1 - threshold)
     most = SKETCH * apart + 4 * (SKETCH * apart * (1 - apart)) ** 0.5
-    columns = ["bucket", "block", "leads", "key", "label", "size", "sketch", "marks"]
+    columns = ["bucket", "block", "leads", "key", "label", "size"]
     members = buckets.where("not led").withColumn("leads", F.lit(False)).withColumn(
         "block", F.pmod(F.xxhash64("key"), F.col("blocks")))
     everywhere = leaders.withColumn("leads", F.lit(True)).withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    rows = everywhere.select(columns).union(members.select(columns)).repartition("bucket", "block").sortWithinPartitions(
+    rows = everywhere.select(columns).union(members.select(columns)).join(sketches, "key").repartition("bucket", "block").sortWithinPartitions(
         "bucket", "block", F.desc("leads"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,7 +233,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
 
     A bucket of candidates is never expanded into pairs.  One leader is compared with the other members, and the links
     found anywhere join members into groups.  Only buckets that still hold several groups go on: there the members
-    outside the largest group lead in turn, 8 in the second round, then 64 and so on, and are compared with the other
+    outside the largest group lead in turn, 32 in the second round, then 1024 and so on, and are compared with the other
     groups.  A bucket is done when all members outside its largest group have led, so no pair of different groups is
     left out.  Signatures and numbers of shingles rule most unlike pairs out; the rest are compared by text.
     """
@@ -247,11 +247,11 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
     buckets = stored(members.join(shared, "bucket").select("bucket", "key", "size", central, F.lit(False).alias("led")), "buckets")
     needed = buckets.select("key").distinct()
     texts = stored(keyed.select("key", "text").join(needed, "key", "left_semi").dropDuplicates(["key"]), "texts")
-    buckets = buckets.join(stored(_sketched(texts).join(signed.select("key", "marks"), "key"), "sketches"), "key")
+    sketches = stored(_sketched(texts).join(signed.select("key", "marks"), "key"), "sketches")
     labels = needed.select("key", F.col("key").alias("label")).limit(0)
     lead = 1
     while True:
-        grouped = buckets.select("bucket", "key", "size", "sketch", "marks", "central", "led").join(labels, "key", "left").withColumn(
+        grouped = buckets.select("bucket", "key", "size", "central", "led").join(labels, "key", "left").withColumn(
             "label", F.coalesce("label", "key"))
         largest = grouped.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket").agg(
             F.max(F.struct("n", "label")).getField("label").alias("top"), F.count(F.lit(1)).alias("groups"),
@@ -261,9 +261,10 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
         leaders = stored(buckets.where("not led and label <> top").withColumn("turn", turn).where(F.col("turn") <= lead), "leaders")
         if leaders.isEmpty():
             break
-        found = stored(_verified(_likely(buckets, leaders, threshold), texts, threshold), "links")
+        found = stored(_verified(_likely(buckets, leaders, sketches, threshold), texts, threshold), "links")
         # A group's members stay linked through its label.
-        labels = linked_groups(labels.where("key <> label").toDF("a", "b").union(found))
+        if not found.isEmpty():
+            labels = linked_groups(labels.where("key <> label").toDF("a", "b").union(found))
         leads = leaders.select("bucket", "key", F.lit(True).alias("leads"))
         buckets = buckets.join(leads, ["bucket", "key"], "left").withColumn("led", F.col("led") | F.col("leads").isNotNull())
         lead *= LEADER_GROWTH
