@@ -172,7 +172,7 @@ def _likely(buckets: DataFrame, leaders: DataFrame, sketches: DataFrame, thresho
             first = np.searchsorted(at[leader], at[member])
             count = np.searchsorted(at[leader], at[member], side="right") - first
             before = np.append(0, np.cumsum(count))
-            cuts = np.unique(np.append(np.searchsorted(before, np.arange(0, before[-1], 1 << 16)), len(member)))
+            cuts = np.unique(np.append(np.searchsorted(before, np.arange(0, before[-1], 1 << 14)), len(member)))
             for low, high in zip(cuts[:-1], cuts[1:], strict=True):
                 n = count[low:high]
                 x = np.repeat(member[low:high], n)
