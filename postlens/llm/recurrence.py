@@ -29,6 +29,8 @@ def anchor_runs(grams: np.ndarray, bounds: np.ndarray, window: int, gram: int) -
     anchor's place and the first and last window start of each run.
     """
     n = len(grams)
+    if n < window - gram + 1:
+        return (np.zeros(0, dtype=np.int64),) * 3
     low = np.uint64((1 << max(1, int(n).bit_length())) - 1)
     # The place breaks ties, leftmost first, and tells anchors apart afterwards.
     least = (grams & ~low) | np.arange(n, dtype=np.uint64)

@@ -248,6 +248,26 @@ def test_recurring_phrases(docs, texts):
         assert got[k].kept_text == " ".join(w for i, w in enumerate(words) if i not in gone)
 
 
+@pytest.fixture
+def one_row_batches(spark):
+    """Hand every text to Python on its own, as happens to a text alone in its partition."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "1")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_texts_of_any_length_may_come_alone(spark, one_row_batches):
+    letters = "".join(random.Random(8).choices("abcdefgh", k=102))
+    found = repeated_bytes.remove_repeats(spark.createDataFrame([(n, letters[:n]) for n in range(103)], "doc_id long, text string"))
+    assert {r.doc_id: r.n_removed for r in found.collect()} == {n: n - 1 if n == 102 else 100 * (n == 101) for n in range(103)}
+    words = [f"w{i}" for i in range(37)]
+    found = repeated_phrases.remove_recurring(
+        spark.createDataFrame([(n, " ".join(words[:n])) for n in range(38)], "doc_id long, text string"))
+    assert {r.doc_id: r.n_removed for r in found.collect()} == {n: {35: 35, 36: 36, 37: 36}.get(n, 0) for n in range(38)}
+
+
 def test_toxicity_on_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     scored = jobs.toxicity_scores(spark, folder).where("held_out")
