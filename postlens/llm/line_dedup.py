@@ -10,12 +10,12 @@ from postlens.config import stored
 from postlens.llm.buffers import BASE, mix, powers
 from postlens.llm.common import fresh_name, map_texts
 
-# Shorter lines ("Yes.", "}") recur in clean text and say nothing about copying.
+# One edit makes another word or number of a shorter line ("Page 1", "Page 2"), so those must be equal to be repeats.
 MIN_CHARS = 30
 
 
-def _judged(line: Column, min_chars: int) -> Column:
-    return F.length(F.trim(line)) >= min_chars
+def _has_word(line: Column) -> Column:
+    return line.rlike(r"[^ \t-\r]")
 
 
 def deletion_variants(line: str) -> np.ndarray:
@@ -55,10 +55,12 @@ def _near_repeats(lines: DataFrame, keyed: DataFrame) -> DataFrame:
     candidates = halves.join(shared, "half").select("line").distinct()
     wanted = lines.select("line", "at").join(candidates, "line").groupBy("at.doc_id", "at.text_key").agg(
         F.collect_list(F.struct("at", "line")).alias("wanted"))
-    texts = keyed.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "text").dropDuplicates(["_id", "_key"])
+    texts = keyed.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "text")
     lined = texts.join(wanted, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_key") == F.col("text_key")))
     lined = lined.select(F.split("text", "\n").alias("all"), F.explode("wanted").alias("w"))
-    lined = stored(lined.select("w.line", "w.at", F.get("all", F.col("w.at.n")).alias("text")), "lines")
+    lined = lined.select("w.line", "w.at", F.get("all", F.col("w.at.n")).alias("text"))
+    # Repeated rows give a line more than once; dropping them here spares the whole texts a shuffle.
+    lined = stored(lined.dropDuplicates(["line"]), "lines")
 
     def start():
         return lambda texts: [[deletion_variants(t) for t in texts]]
@@ -82,21 +84,23 @@ def _near_repeats(lines: DataFrame, keyed: DataFrame) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """All columns of ``docs``, with repeated lines taken out of ``text``, and a struct column ``repeats``.
 
-    ``repeats`` holds ``n_lines`` and ``n_removed``.  A line of ``min_chars`` characters or more goes when an earlier
-    one (smaller doc_id, then higher up) equals it or is one insertion, deletion or substitution away; the earliest
-    stays.  Lines are judged on the input, not on what is left.  Rows that repeat a whole document under the same id
-    count as one and stay alike.  NULL and empty texts pass unchanged; a NULL id counts as the smallest.
+    ``repeats`` holds ``n_lines`` and ``n_removed``.  A line with a word, however short, goes when an earlier one
+    (smaller doc_id, then higher up) equals it.  If both have ``min_chars`` characters or more, it also goes when the
+    earlier one is one insertion, deletion or substitution away.  The earliest stays, and so do blank lines.  Lines
+    are judged on the input, not on what is left.  Rows that repeat a whole document under the same id count as one
+    and stay alike.  NULL and empty texts pass unchanged; a NULL id counts as the smallest.
 
     Each distinct line is reduced to its first place before it is shuffled, and only those places travel back to the
     documents, so a line that a third of all documents share costs one row a task.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).where("text is not null")
     places = keyed.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("n", "x")).where(
-        _judged(F.col("x"), min_chars))
+        _has_word(F.col("x")))
     at = F.struct("doc_id", "text_key", "n").alias("at")
     line = F.struct(F.xxhash64("x"), F.xxhash64(F.lit(1), F.col("x"))).alias("line")
+    halves = F.when(F.length(F.trim("x")) >= min_chars, _halves(F.col("x"))).alias("halves")
     lines = stored(
-        places.select(line, at, _halves(F.col("x")).alias("halves")).groupBy("line").agg(
+        places.select(line, at, halves).groupBy("line").agg(
             F.min("at").alias("at"), F.min("halves").alias("halves")), "lines")
     firsts = lines.select("line", "at").join(_near_repeats(lines, keyed), "line", "left_anti")
     kept = firsts.groupBy(F.col("at.doc_id").alias("_id"), F.col("at.text_key").alias("_key")).agg(
@@ -104,7 +108,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
     # The row travels whole, so its extra columns can't clash with the ones added here; the text goes along once.
     rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", F.xxhash64("text").alias("key"))
     lines_of = F.split("row.text", "\n")
-    judged = F.filter(F.transform(lines_of, lambda x, i: F.when(_judged(x, min_chars), i)), lambda i: i.isNotNull())
+    judged = F.filter(F.transform(lines_of, lambda x, i: F.when(_has_word(x), i)), lambda i: i.isNotNull())
     done = (
         rows.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key")), "left")
         .withColumn("lines", lines_of)

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from postlens.llm import (
     decontamination,
     jobs,
@@ -214,17 +215,30 @@ def test_lines_one_edit_apart_go(spark):
         left = []
         for line in text.split("\n"):
             cuts = {line[:k] + line[k + 1:] for k in range(len(line))}
-            repeat = len(line) >= 30 and any(
-                line == s or s in cuts or any(s[:k] + s[k + 1:] == line for k in range(len(s)))
-                or len(s) == len(line) and sum(x != y for x, y in zip(s, line, strict=True)) == 1 for s in seen)
-            if len(line) >= 30:
-                seen.append(line)
+            repeat = line in seen or len(line) >= 30 and any(
+                s in cuts or any(s[:k] + s[k + 1:] == line for k in range(len(s)))
+                or len(s) == len(line) and sum(x != y for x, y in zip(s, line, strict=True)) == 1 for s in seen if len(s) >= 30)
+            seen.append(line)
             if not repeat:
                 left.append(line)
         assert got[i] == "\n".join(left)
     assert got[90] is None
 
 
+def test_short_lines_go_when_they_are_equal(spark):
+    rows = [(1, "All rights reserved.\n\nPage 1"), (2, "Page 2\n\nAll rights reserved.\n \nYes."), (3, "Yes.\nPage 1")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.repeats.n_removed) for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("Page 2\n\n \nYes.", 1), 3: ("", 2)}
+
+
+def test_a_copy_with_long_and_short_lines_leaves_no_scrap(spark):
+    text = "A sentence that is long enough to be compared with others.\n\nAll rights reserved."
+    docs = spark.createDataFrame([(1, text), (2, text), (3, text + "\nNew.")], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
+    assert got == {1: text, 3: "\nNew."}
+
+
 def test_repeated_byte_strings(docs, texts):
     got = {r.doc_id: r for r in repeated_bytes.remove_repeats(docs).collect()}
     seen = set()
