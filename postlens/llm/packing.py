@@ -19,8 +19,6 @@ from postlens.config import stored
 from postlens.llm.common import map_texts, rank_within
 
 CAPACITY = 2048
-# Branches that one search for a filling may open before its best filling so far is taken.
-BRANCHES = 2000
 # Words whose ids a task remembers; the memory is emptied when it is full.
 REMEMBERED_WORDS = 500_000
 
@@ -85,51 +83,45 @@ def cut(ids: bytes, capacity: int = CAPACITY) -> list[dict]:
     ]
 
 
-def complete(room: int, left: Counter, lengths: list[int], branches: int = BRANCHES) -> list[int]:
-    """Lengths out of ``left`` that fill ``room`` best.
+def complete(room: int, left: Counter, lengths: list[int]) -> dict[int, int]:
+    """How many pieces of each length out of ``left`` fill ``room`` best; ``lengths`` are those of ``left``, ascending.
 
-    Depth-first over fillings, larger lengths first, so that a filling which another dominates (a longer piece in the
-    place of shorter ones) comes later or never.  The best-fit filling is the first leaf and thus the incumbent.  A
-    branch ends when even filling the whole rest could not waste less; no waste at all ends the search.
+    No other filling wastes less.  Among equals it is the one with the longest pieces, so no filling that puts a longer
+    piece in the place of shorter ones dominates it.  Bit ``s`` of ``sums[i]`` tells whether pieces of the ``i``
+    shortest lengths can add up to ``s``, so all fillings are judged at once and none is left out.
     """
-    best: list[int] = []
-    least = room
-    opened = 0
-    chosen: Counter = Counter()
-    path: list[int] = []
-
-    def branch(free: int, top: int) -> bool:
-        nonlocal best, least, opened
-        opened += 1
-        if free < least or not best and path:
-            best, least = path.copy(), free
-        if least == 0 or opened > branches:
-            return True
-        # lengths[:at] fit and are no longer than the piece placed before.
-        at = min(bisect_right(lengths, free), top)
-        for i in range(at - 1, -1, -1):
-            n = lengths[i]
-            if chosen[n] == left[n]:
-                continue
-            chosen[n] += 1
-            path.append(n)
-            done = branch(free - n, i + 1)
-            path.pop()
-            chosen[n] -= 1
-            if done:
-                return True
-        return False
-
-    branch(room, len(lengths))
-    return best
-
-
-def plan_bins(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, int, int, int, int]]:
+    every = (1 << (room + 1)) - 1
+    lengths = lengths[:bisect_right(lengths, room)]
+    sums = [1]
+    for n in lengths:
+        reached, count, step = sums[-1], min(left[n], room // n), 1
+        # Steps of 1, 2, 4, ... and a rest add up to any number of pieces from none to count.
+        while count and reached != every:
+            step = min(step, count)
+            reached |= reached << (step * n) & every
+            count -= step
+            step *= 2
+        sums.append(reached)
+    filled = sums[-1].bit_length() - 1
+    filling = {}
+    for i in range(len(lengths) - 1, -1, -1):
+        n = lengths[i]
+        count = min(left[n], filled // n)
+        while not sums[i] >> (filled - count * n) & 1:
+            count -= 1
+        if count:
+            filling[n] = count
+            filled -= count * n
+    return filling
+
+
+def plan_bins(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, int, int, int, int, int]]:
     """Fill sequences from a count of pieces per length.
 
-    Returns runs ``(length, first, count, sequence, offset)``: the pieces of that length ranked ``first`` to
-    ``first + count - 1`` lie at ``offset`` in ``sequence``, ``sequence + 1`` and so on.  One filling serves as many
-    sequences as the counts allow, so the work follows the number of distinct lengths, not of documents.
+    Returns runs ``(length, first, count, sequence, offset, each)``: of the pieces of that length, those ranked from
+    ``first`` on lie side by side from ``offset`` on, ``each`` of them in ``sequence``, as many in ``sequence + 1`` and
+    so on, for ``count`` sequences.  One filling serves as many sequences as the counts allow, so the work follows the
+    number of distinct lengths, not of documents.
     """
     left = Counter({n: c for n, c in histogram.items() if c})
     used: Counter = Counter()
@@ -138,16 +130,15 @@ def plan_bins(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tuple
         lengths = sorted(left)
         largest = lengths[-1]
         left[largest] -= 1
-        filling = [largest, *complete(capacity - largest, left, lengths)]
+        need = Counter({largest: 1})
+        need.update(complete(capacity - largest, left, lengths))
         left[largest] += 1
-        need = Counter(filling)
         times = min(left[n] // k for n, k in need.items())
         offset = 0
-        for n in filling:
-            runs.append((n, used[n], times, sequence, offset))
-            used[n] += times
-            offset += n
         for n, k in need.items():
+            runs.append((n, used[n], times, sequence, offset, k))
+            used[n] += k * times
+            offset += k * n
             left[n] -= k * times
             if not left[n]:
                 del left[n]
@@ -172,14 +163,15 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> Data
     histogram = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
     spark = docs.sparkSession
     runs = spark.createDataFrame(
-        plan_bins(histogram, capacity), "run_length long, first long, count long, sequence long, place long")
+        plan_bins(histogram, capacity), "run_length long, first long, count long, sequence long, place long, each long")
     sliced = pieces.withColumn("slice", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(1024)))
     ranked = rank_within(sliced, ["length"], "slice", ["doc_id", "piece", "ids_crc32"], "rank", "of_length")
     inside = (F.col("length") == F.col("run_length")) & (F.col("rank") >= F.col("first")) & (
-        F.col("rank") < F.col("first") + F.col("count"))
+        F.col("rank") < F.col("first") + F.col("count") * F.col("each"))
+    nth = F.col("rank") - F.col("first")
     # The runs follow the number of distinct lengths, so at most some thousand rows are broadcast.
     return ranked.join(F.broadcast(runs), inside).select(
         "doc_id", "piece", "start", "length", "ids_crc32",
-        (F.col("sequence") + F.col("rank") - F.col("first")).alias("sequence_id"),
-        F.col("place").alias("offset"),
+        (F.col("sequence") + F.floor(nth / F.col("each"))).alias("sequence_id"),
+        (F.col("place") + nth % F.col("each") * F.col("length")).alias("offset"),
     )

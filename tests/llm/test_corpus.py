@@ -119,7 +119,28 @@ def test_bins_reach_the_bound_where_pieces_are_small():
     rng = np.random.default_rng(2)
     counts = Counter(rng.integers(1, 900, 5000).tolist())
     runs = packing.plan_bins(counts)
-    assert max(s + n for _, _, n, s, _ in runs) == -(-sum(k * v for k, v in counts.items()) // 2048)
+    assert max(s + n for _, _, n, s, *_ in runs) == -(-sum(k * v for k, v in counts.items()) // 2048)
+
+
+def test_thousands_of_empty_texts_fill_whole_sequences(spark):
+    rows = [(i, None if i % 2 else "") for i in range(5000)] + [(5000, "some words")]
+    got = packing.pack(spark.createDataFrame(rows, "doc_id long, text string"), jobs.tokenizer_path()).toPandas()
+    got = got.sort_values(["sequence_id", "offset"])
+    filled = got.groupby("sequence_id").length
+    assert sorted(got.doc_id) == list(range(5001)) and (filled.cumsum() - got.length == got.offset).all()
+    assert sorted(filled.sum())[1:] == [2048, 2048]
+
+
+def test_no_filling_wastes_less():
+    rng = random.Random(4)
+    for _ in range(200):
+        left = Counter(rng.choices(range(3, 40), k=8))
+        room = rng.randrange(90)
+        sums = {0}
+        for n in left.elements():
+            sums |= {s + n for s in sums if s + n <= room}
+        filling = packing.complete(room, left, sorted(left))
+        assert Counter(filling) <= left and sum(n * k for n, k in filling.items()) == max(sums)
 
 
 def test_benchmark_passages_are_located(spark):
