@@ -18,6 +18,10 @@ WINDOW = 100
 GRAM = 24
 # Bytes of text that one sort takes on, unless a single anchor has more.
 SORT_BYTES = 1 << 20
+# Different runs with one anchor that are still sorted in one task; more are compared across tasks.
+CROWD = 1 << 12
+# Neighbouring windows that are first compared as one.
+BLOCK = 8
 
 
 class Suffixes:
@@ -113,6 +117,40 @@ def first_windows(contents: list[bytes], anchor: np.ndarray, lead: np.ndarray, o
     return [first[b:b + n] for b, n in zip(begin, count, strict=True)]
 
 
+def _crowded_places(runs: DataFrame, window: int) -> DataFrame:
+    """The earliest windows of runs whose anchor has too many different runs for one task.
+
+    Blocks of neighbouring windows come first.  Equal blocks are reduced to the earliest, and a block is settled when
+    no other has the bytes that all its windows share.  Only the windows of the other blocks, mostly those where a
+    common passage ends, are compared one by one, by 128 bits of hash.  All of it is aggregation, partial first.
+    """
+    size = F.length("content") - window
+    blocks = runs.withColumn("block", F.explode(F.sequence(
+        F.floor((F.col("lead") - size) / BLOCK).cast("int"), F.floor(F.col("lead") / BLOCK).cast("int"))))
+    # Windows are named by where the anchor lies in them; the leftmost window has it furthest to the right.
+    top = F.least("lead", F.col("block") * BLOCK + BLOCK - 1)
+    low = F.greatest(F.col("lead") - size, F.col("block") * BLOCK)
+    shared = F.substring("content", F.col("lead") - F.col("block") * BLOCK + 1, F.lit(window - BLOCK + 1))
+    blocks = stored(
+        blocks.select(
+            "anchor", "block", top.alias("top"), F.xxhash64(shared).alias("shared"),
+            F.substring("content", F.col("lead") - top + 1, top - low + window).alias("bytes"),
+            F.struct("place.doc_id", "place.text_key", (F.col("place.lo") + F.col("lead") - top).alias("lo")).alias("place"),
+        ).groupBy("anchor", "block", "top", "shared", "bytes").agg(F.min("place").alias("place")), "blocks")
+    key = ["anchor", "block", "shared"]
+    kinds = blocks.groupBy(*key).agg(F.count(F.lit(1)).alias("kinds"))
+    lo = F.col("place.lo")
+    settled = blocks.join(kinds.where("kinds = 1"), key).select(
+        "place.doc_id", "place.text_key", F.struct(lo.alias("lo"), (lo + F.length("bytes") - window).alias("hi")).alias("range"))
+    single = blocks.join(kinds.where("kinds > 1"), key).withColumn(
+        "i", F.explode(F.sequence(F.lit(0), F.length("bytes") - window)))
+    content = F.substring("bytes", F.col("i") + 1, F.lit(window))
+    first = single.groupBy(
+        "anchor", F.xxhash64(content).alias("one"), F.xxhash64(F.lit(1), content).alias("other")).agg(
+        F.min(F.struct("place.doc_id", "place.text_key", (lo + F.col("i")).alias("lo"))).alias("place"))
+    return settled.union(first.select("place.doc_id", "place.text_key", F.struct(lo.alias("lo"), lo.alias("hi")).alias("range")))
+
+
 def _first_places(texts: DataFrame, window: int) -> DataFrame:
     """The windows in recurring runs that are the earliest of their kind, as ranges per document.
 
@@ -131,6 +169,10 @@ def _first_places(texts: DataFrame, window: int) -> DataFrame:
             "content", F.struct("doc_id", "text_key", run.lo.alias("lo")).alias("place"),
         ).groupBy("anchor", "lead", "content").agg(F.min("place").alias("place")), "contents")
     kinds = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"))
+    # Each crowded anchor stands for thousands of runs, so few are broadcast.
+    crowded = F.broadcast(kinds.where(F.col("kinds") > CROWD).select("anchor"))
+    compared = _crowded_places(distinct.join(crowded, "anchor"), window)
+    distinct = distinct.join(crowded, "anchor", "left_anti")
     alone = distinct.join(kinds.where("kinds = 1"), "anchor").select(
         "place.doc_id", "place.text_key",
         F.struct("place.lo", (F.col("place.lo") + F.length("content") - window).alias("hi")).alias("range"))
@@ -154,7 +196,7 @@ def _first_places(texts: DataFrame, window: int) -> DataFrame:
                 table.schema.field("doc_id"), ("text_key", pa.int64()), ("range", pa.struct([("lo", pa.int32()), ("hi", pa.int32())]))]))
 
     sorted_ = several.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run_sorts, schema)
-    return alone.union(sorted_).groupBy("doc_id", "text_key").agg(F.collect_list("range").alias("spared"))
+    return alone.union(sorted_).union(compared).groupBy("doc_id", "text_key").agg(F.collect_list("range").alias("spared"))
 
 
 def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -273,6 +273,11 @@ def test_repeated_byte_strings(docs, texts):
         assert bytes(got[k].kept) == np.frombuffer(data, dtype=np.uint8)[~gone].tobytes()
 
 
+def test_runs_of_a_crowded_anchor_are_compared_across_tasks(docs, texts, monkeypatch):
+    monkeypatch.setattr(repeated_bytes, "CROWD", 1)
+    test_repeated_byte_strings(docs, texts)
+
+
 def test_recurring_phrases(docs, texts):
     got = {r.doc_id: r for r in repeated_phrases.remove_recurring(docs).collect()}
     split = {k: WORD.findall(t) for k, t in texts.items()}
