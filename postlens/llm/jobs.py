@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.llm import (
     decontamination,
+    language_model,
     line_dedup,
     near_duplicates,
     packing,
@@ -16,6 +18,7 @@ from postlens.llm import (
     repeated_bytes,
     repeated_phrases,
     sharding,
+    source_audit,
     toxicity,
     warc,
 )
@@ -100,3 +103,18 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Judge all documents by line rules and repetition."""
     return quality.quality_report(_table(spark, tables_dir, "documents")).drop("clean_text")
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare the word use of all sources within each language."""
+    return source_audit.audit_sources(_table(spark, tables_dir, "documents"))
+
+
+SOURCE_DIVERGENCE_SQL = Path(__file__).with_name("source_audit.sql").read_text(encoding="utf-8")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score all documents with an n-gram model that never saw one fold in seven."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7 == 2
+    scored = language_model.score_texts(_table(spark, tables_dir, "documents"), ~held_out)
+    return scored.withColumn("held_out", ~F.col("train")).drop("train")
