@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.config import run_dir
+from postlens.config import run_dir, stored
 from postlens.operators import messages as msg
 from postlens.operators.posts import non_empty
 from postlens.sources import pages as pg
@@ -17,7 +17,7 @@ PAGES = "post_pages"
 
 def extract_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per post article of each listing page."""
-    return pg.extract_posts(read_table(spark, tables_dir, PAGES))
+    return pg.extract_posts(read_table(spark, tables_dir, PAGES)).drop("layout")
 
 
 def extract_post_details(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,21 +28,17 @@ def extract_post_details(spark: SparkSession, tables_dir: str) -> DataFrame:
 def attach_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listed posts joined to the detail record of their permalink; unmatched posts dropped.
 
-    When several detail pages give the same url, the one fetched last wins.
+    When several detail pages give the same url, the one fetched last wins.  All pages are parsed once, and the posts
+    found are stored before they are joined to each other.
     """
-    pages = read_table(spark, tables_dir, PAGES)
-    listing = pg.extract_posts(pages).filter(non_empty("url"))
-    fetched = pages.select("page_id", "fetched_at")
-    details = pg.extract_post_details(pages).filter(non_empty("url")).join(fetched, "page_id")
-    latest = details.groupBy("url").agg(
-        F.max_by(
-            F.struct("likes", "views", "reposts", "mentions", "language"), F.struct("fetched_at", "page_id")
-        ).alias("_d")
-    )
-    return listing.join(latest, "url").select(
+    pages = read_table(spark, tables_dir, PAGES).select("page_id", "kind", "fetched_at", "html")
+    posts = stored(pg.extract_articles(pages).where(non_empty("url")), "page-posts")
+    latest = posts.where("kind = 'detail' AND position = 0").groupBy("url").agg(
+        F.max_by(F.struct("likes", "views", "reposts", "mentions"), F.struct("fetched_at", "page_id")).alias("_d"))
+    return posts.where("kind = 'listing'").select("page_id", "position", "url", "author", "timestamp", "content").join(
+        latest, "url").select(
         "page_id", "position", "url", "author", "timestamp", "content",
-        "_d.likes", "_d.views", "_d.reposts", "_d.mentions", "_d.language",
-    )
+        "_d.likes", "_d.views", "_d.reposts", "_d.mentions", F.lit("en").alias("language"))
 
 
 def combine_runs(spark: SparkSession, tables_dir: str) -> DataFrame:

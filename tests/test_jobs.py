@@ -106,7 +106,7 @@ def test_extract_posts_round_trip(spark):
 
 def test_pages_of_odd_tables_do_not_fail(spark, odd):
     assert pages.extract_posts(spark, odd).count() > 0
-    assert pages.attach_details(spark, odd).count() >= 0
+    assert pages.attach_details(spark, odd).count() > 0
     n_records = spark.read.parquet(os.path.join(odd, "crawled_posts.parquet")).count()
     combined = pages.combine_runs(spark, odd)
     assert combined.filter(F.col("source") == "record").count() == n_records
