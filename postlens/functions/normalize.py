@@ -113,6 +113,12 @@ def display_count(c: Column | str) -> Column:
     return F.coalesce(parsed, F.lit(0).cast("long"))
 
 
+def as_long(total: Column) -> Column:
+    """A whole decimal number as a long; beyond the range of a long, the nearest one."""
+    low, high = (F.lit(x).cast("decimal(38,0)") for x in (-(1 << 63), (1 << 63) - 1))
+    return F.when(total.isNotNull(), F.greatest(low, F.least(high, total.cast("decimal(38,0)")))).cast("long")
+
+
 def display_count_or_null(c: Column | str) -> Column:
     """As :func:`display_count`, but NULL input stays NULL."""
     return F.when(_col(c).isNotNull(), display_count(c))

@@ -140,3 +140,10 @@ def retry_outcomes(log: DataFrame) -> DataFrame:
             "delivered_at",
         )
     )
+
+
+def lost_records(records: DataFrame, log: DataFrame) -> DataFrame:
+    """Records that never arrived, with the ``reason``: 'unsent', or 'failed' when every attempt met an error."""
+    outcome = retry_outcomes(log).select("record_id", "outcome")
+    reason = F.when(F.col("outcome").isNull(), "unsent").when(F.col("outcome") == "failed", "failed")
+    return records.join(outcome, "record_id", "left").withColumn("reason", reason).where("reason IS NOT NULL").drop("outcome")

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.functions.normalize import display_count, post_time
+from postlens.functions.normalize import as_long, display_count, post_time
 
 
 def newest_first() -> list[Column]:
@@ -29,9 +29,9 @@ def with_post_time(df: DataFrame) -> DataFrame:
 
 
 def with_engagement(df: DataFrame) -> DataFrame:
-    """Engagement score: likes plus reposts, each parsed (unparseable counts 0); capped at the largest long."""
-    total = F.try_add(display_count("likes"), display_count("reposts"))
-    return df.withColumn("score", F.coalesce(total, F.lit((1 << 63) - 1)))
+    """Engagement score: likes plus reposts, each parsed (unparseable counts 0), within the range of a long."""
+    likes, reposts = (display_count(c).cast("decimal(20,0)") for c in ("likes", "reposts"))
+    return df.withColumn("score", as_long(likes + reposts))
 
 
 def top_n(df: DataFrame, n: int, order: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:

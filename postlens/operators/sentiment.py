@@ -16,9 +16,12 @@ are scored with an explode / join / aggregate plan keyed by the row's id.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -163,21 +166,35 @@ def label_posts(
     return out
 
 
+def counted_terms(df: DataFrame, key: str, terms: Column) -> DataFrame:
+    """One row per row of ``df`` and distinct value of the array ``terms``: ``key``, ``term`` and ``count``."""
+    schema = T.StructType([df.schema[key], *T.StructType.fromDDL("term string, count long").fields])
+    names = schema.names
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("terms")
+            found = lists.flatten().dictionary_encode()
+            row = pc.list_parent_indices(lists).to_numpy()
+            size = max(1, len(found.dictionary))
+            pairs, counts = np.unique(row * size + found.indices.to_numpy(), return_counts=True)
+            row, term = np.divmod(pairs, size)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(key).take(pa.array(row)), found.dictionary.take(pa.array(term)), pa.array(counts, pa.int64())], names=names)
+
+    return df.select(key, terms.alias("terms")).mapInArrow(run, schema)
+
+
 def term_counts(df: DataFrame, key: str, text_col: str, weights: DataFrame) -> DataFrame:
     """One row per (key, vocabulary term) present in the cleaned text, with its count.
 
-    The vocabulary is broadcast when its size is bounded; partial aggregation
-    before the shuffle collapses repeats within each task.
+    Each text's terms are counted within its row, so nothing is shuffled as
+    long as the vocabulary is small enough to broadcast.
     """
     vocab = weights.filter(F.col("term") != "").select("term").distinct()
-    vocab = bounded_broadcast(vocab, BROADCAST_MAX_ROWS)
-    return (
-        df.filter(F.col(text_col).isNotNull())
-        .select(key, F.explode(tokens(cleaned(F.col(text_col)))).alias("term"))
-        .join(vocab, "term", "left_semi")
-        .groupBy(key, "term")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
+    texts = df.filter(F.col(text_col).isNotNull())
+    return counted_terms(texts, key, tokens(cleaned(F.col(text_col)))).join(
+        bounded_broadcast(vocab, BROADCAST_MAX_ROWS), "term", "left_semi").select(key, "term", "count")
 
 
 def evaluate(df: DataFrame, text_col: str, label_col: str, weights: DataFrame) -> DataFrame:

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.functions.normalize import display_count, post_time, utc_date
+from postlens.config import stored
+from postlens.functions.normalize import as_long, display_count, post_time, utc_date
 from postlens.functions.text import hashtags, mentions
 from postlens.operators import posts as ops
 from postlens.operators import ranking as rk
 from postlens.operators import replies as rp
+from postlens.operators.influence import influence
 from postlens.plans.normalize import PARSE_COUNTS_SQL, PARSE_TIMESTAMPS_SQL
 from postlens.plans.sentiment import LATEST_SQL, _LATEST_LABELLED_SQL, latest_labelled
 from postlens.sources.tables import read_table
@@ -75,13 +77,11 @@ def engagement_per_author(spark: SparkSession, tables_dir: str) -> DataFrame:
     posts = read_table(spark, tables_dir, POSTS).filter(F.col("likes").isNotNull())
     posts = posts.select("url", "author", "likes", "views", "reposts", "crawled_at", "record_id")
     latest = ops.latest_copies(posts).filter(F.col("author").isNotNull())
-    counted = latest.select("author", *(display_count(c).alias(c) for c in ("likes", "views", "reposts")))
+    counted = latest.select("author", *(display_count(c).cast("decimal(20,0)").alias(c) for c in ("likes", "views", "reposts")))
     return counted.groupBy("author").agg(
         F.count(F.lit(1)).alias("posts"),
-        F.sum("likes").alias("likes"),
-        F.sum("views").alias("views"),
-        F.sum("reposts").alias("reposts"),
-        F.max("likes").alias("max_likes"),
+        *(as_long(F.sum(c)).alias(c) for c in ("likes", "views", "reposts")),
+        F.max("likes").cast("long").alias("max_likes"),
     )
 
 
@@ -122,6 +122,20 @@ def nest_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.nest_replies(_latest(spark, tables_dir, "author", "timestamp", "content", parent=True))
 
 
+def author_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each author's influence in the reply network, and the replies by others that it rests on."""
+    posts = _latest(spark, tables_dir, "author", parent=True)
+    named = stored(posts.where(ops.non_empty("author")).select("url", "author", "parent_url"), "author_influence")
+    parents = named.select(F.col("url").alias("parent_url"), F.col("author").alias("to"))
+    links = stored(
+        named.join(parents, "parent_url").where("author <> to").groupBy(F.col("author").alias("member"), "to")
+        .agg(F.count(F.lit(1)).alias("weight")), "author_influence")
+    replies = links.groupBy(F.col("to").alias("author")).agg(F.sum("weight").alias("replies"))
+    ranked = influence(named.select(F.col("author").alias("member")).distinct(), links)
+    return ranked.withColumnRenamed("member", "author").join(replies, "author", "left").select(
+        "author", F.coalesce("replies", F.lit(0).cast("long")).alias("replies"), "influence")
+
+
 def reply_thread_roots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each post's thread root, depth, and the uncollected parent above the root if any."""
     return rp.thread_roots(_latest(spark, tables_dir, parent=True))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from postlens.functions import codec
 from postlens.functions.normalize import display_count, utc_date, wire_time
 from postlens.functions.text import hashtags, mentions, strip_ws
 from postlens.operators import messages as msg
+from postlens.operators.posts import CONTENT_ONLY_FIELDS, drop_paths
+from postlens.sources import delivery as dl
 from postlens.sources import topic as tp
 from postlens.sources.tables import read_table
 
@@ -199,73 +203,101 @@ def approx_distinct_authors_daily(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
-def publish_messages(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Copy every message's key and value to topic 'posts-copy'; the copy read back."""
-    target = target or run_dir(spark, "topic-posts-copy")
+def publish_messages(spark: SparkSession, tables_dir: str, connect: dl.Connect | None = None, log: str | None = None) -> DataFrame:
+    """Copy every message's key and value, NULLs included, to topic 'posts-copy'; the copy read back."""
     messages = read_table(spark, tables_dir, TOPIC).select(
         F.lit("posts-copy").alias("topic"), "key", "value", F.lit(None).cast("int").alias("partition")
     )
-    _publish_all(messages, target)
-    return tp.read_folder_topic(spark, target, "posts-copy").select("key", "value")
-
+    sent = dl.deliver(messages, connect or dl.stored_topics(), log or run_dir(spark, "publish_messages"))
+    return dl.arrived(sent).select("key", "value")
 
-def _publish_all(messages: DataFrame, target: str) -> None:
-    # A copy forwards NULL values too, so nothing is withheld for encoding.
-    tp.append_to_folder_topic(messages, target)
 
-
-def prepare_post_messages(posts: DataFrame, runs: DataFrame, default_topic: str = DEFAULT_TOPIC) -> DataFrame:
+def prepare_post_messages(
+    posts: DataFrame,
+    runs: DataFrame,
+    default_topic: str = DEFAULT_TOPIC,
+    with_meta: bool = False,
+    leave_out: Sequence[str] = (),
+) -> DataFrame:
     """Normalise, route and encode collected posts, one message per row.
 
     The row's crawl run picks the record: content-only runs send url, author,
     time and content; the others add parsed counts, hashtags and mentions of
-    the trimmed content, and the language.
+    the trimmed content, and the language.  ``with_meta`` adds the routing map.
+    ``leave_out`` lists dotted paths of fields that are not sent.  A record that
+    cannot be encoded has a NULL value and an ``error``.
     """
     modes = bounded_broadcast(runs.select("crawl_id", "content_only"))
-    joined = posts.join(modes, "crawl_id", "left")
+    brief = F.coalesce(F.col("content_only"), F.lit(True))
     text = F.coalesce(F.col("content"), F.lit(""))
     trimmed = strip_ws(text)
-    common = [
-        ("url", F.coalesce("url", F.lit(""))),
-        ("author", F.coalesce("author", F.lit(""))),
-        ("timestamp", msg.wire_time_text("timestamp")),
-    ]
-    brief = msg.encode_record(common + [("content", text)])
-    full = msg.encode_record(
-        common
-        + [
-            ("content", trimmed),
-            ("likes", display_count("likes")),
-            ("views", display_count("views")),
-            ("reposts", display_count("reposts")),
-            ("hashtags", hashtags(trimmed)),
-            ("mentions", mentions(trimmed)),
-            ("language", F.coalesce("language", F.lit(""))),
-        ]
-    )
-    routed = msg.route_records(joined, default_topic)
-    return routed.select(
-        "record_id",
-        "topic",
-        "key",
-        "partition",
-        F.when(F.coalesce(F.col("content_only"), F.lit(True)), brief).otherwise(full).alias("value"),
-    )
+    routing = ["record_id", "topic", "key", "partition", "brokers"]
+    routed = msg.route_records(posts.join(modes, "crawl_id", "left"), default_topic)
+    record = {
+        "url": F.coalesce("url", F.lit("")),
+        "author": F.coalesce("author", F.lit("")),
+        "timestamp": msg.wire_time_text("timestamp"),
+        "content": F.when(brief, text).otherwise(trimmed),
+        "likes": display_count("likes"),
+        "views": display_count("views"),
+        "reposts": display_count("reposts"),
+        "hashtags": hashtags(trimmed),
+        "mentions": mentions(trimmed),
+        "language": F.coalesce("language", F.lit("")),
+    } | ({"meta": F.col("meta")} if with_meta else {})
+    routing_columns = [F.col(c).alias(f"_{c}") for c in routing]
+    fields = drop_paths(routed.select(*routing_columns, brief.alias("_brief"), *(c.alias(n) for n, c in record.items())), leave_out)
+    sent = [c for c in fields.columns if c in record]
+    few = [c for c in sent if c in (*CONTENT_ONLY_FIELDS, "meta")]
+    value = F.when(F.col("_brief"), msg.encode_record([(c, F.col(c)) for c in few])).otherwise(
+        msg.encode_record([(c, F.col(c)) for c in sent]))
+    encoded = fields.select(*(F.col(f"_{c}").alias(c) for c in routing), value.alias("value"))
+    return encoded.withColumn("error", F.when(F.col("value").isNull(), "the record could not be encoded"))
 
 
 def publish_crawled_posts(
-    spark: SparkSession, tables_dir: str, target: str | None = None, log_path: str | None = None
+    spark: SparkSession, tables_dir: str, connect: dl.Connect | None = None, log: str | None = None
 ) -> DataFrame:
-    """Publish one routed JSON message per collected row and log each send.
+    """Publish one routed JSON message per collected row; the messages that arrived.
 
-    The prepared messages are materialised once, published from that copy,
-    and returned from it.
+    All go to the default cluster.  Every send is logged with the partition and offset it got, or its error.
     """
-    base = run_dir(spark, "publish_crawled_posts")
-    target = target or f"{base}/topic"
-    log_path = log_path or f"{base}/delivery-log"
     prepared = prepare_post_messages(read_table(spark, tables_dir, POSTS), read_table(spark, tables_dir, "crawl_runs"))
-    prepared.write.parquet(f"{base}/prepared")
-    staged = spark.read.parquet(f"{base}/prepared")
-    tp.publish(staged, target, log_path)
-    return staged
+    sent = dl.deliver(prepared.drop("brokers"), connect or dl.stored_topics(), log or run_dir(spark, "publish_crawled_posts"))
+    return dl.arrived(sent).select("record_id", "topic", "key", "partition", "value")
+
+
+def publish_to_clusters(
+    spark: SparkSession,
+    tables_dir: str,
+    connect: dl.Connect | None = None,
+    log: str | None = None,
+    leave_out: Sequence[str] = ("meta.kafka.brokers", "mentions", "filtered_field"),
+) -> DataFrame:
+    """Publish each post, with its routing map but without the fields left out, to the brokers that the map names."""
+    prepared = prepare_post_messages(
+        read_table(spark, tables_dir, POSTS), read_table(spark, tables_dir, "crawl_runs"), with_meta=True, leave_out=leave_out)
+    sent = dl.deliver(prepared, connect or dl.stored_topics(), log or run_dir(spark, "publish_to_clusters"))
+    return dl.arrived(sent).select("record_id", "brokers", "topic", "key", "partition", "value")
+
+
+def republish_lost_posts(
+    spark: SparkSession, tables_dir: str, connect: dl.Connect | None = None, log: str | None = None
+) -> DataFrame:
+    """Publish again the posts that were never sent or whose every send failed; the posts tried in this run.
+
+    What earlier runs wrote to ``log`` counts as much as the table of send attempts, so a post that has since arrived is
+    not sent again.
+    """
+    log = log or run_dir(spark, "republish_lost_posts")
+    attempts, earlier = read_table(spark, tables_dir, "send_attempts"), dl.read_log(spark, log)
+    first = 0
+    if earlier is not None:
+        lines = dl.log_lines(earlier)
+        attempts = attempts.unionByName(lines.select(*(F.col(c).cast(attempts.schema[c].dataType) for c in attempts.columns)))
+        first = (lines.agg(F.max("offset")).first()[0] or 0) + 1
+    lost = msg.lost_records(read_table(spark, tables_dir, POSTS), attempts)
+    prepared = prepare_post_messages(lost, read_table(spark, tables_dir, "crawl_runs")).drop("brokers")
+    reasons = lost.select("record_id", "reason")
+    sent = dl.deliver(prepared.join(reasons, "record_id"), connect or dl.stored_topics(first_offset=first), log)
+    return sent.select("record_id", "reason", "topic", "key", "partition", "value")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from postlens.config import run_dir, stored
 from postlens.operators import messages as msg
 from postlens.operators.posts import non_empty
+from postlens.sources import delivery as dl
 from postlens.sources import pages as pg
-from postlens.sources import topic as tp
 from postlens.sources.tables import read_table
 
 PAGES = "post_pages"
@@ -53,14 +53,10 @@ def combine_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.unionByName(from_pages, allowMissingColumns=True)
 
 
-def extract_and_publish_pages(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Publish each listed post as a four-field JSON message to topic 'posts'.
-
-    The prepared messages are materialised once, published from that copy and
-    returned with their page and position.
-    """
-    base = run_dir(spark, "extract_and_publish_pages")
-    target = target or f"{base}/topic"
+def extract_and_publish_pages(
+    spark: SparkSession, tables_dir: str, connect: dl.Connect | None = None, log: str | None = None
+) -> DataFrame:
+    """Publish each listed post as a four-field JSON message to topic 'posts'; the messages that arrived."""
     posts = extract_posts(spark, tables_dir)
     value = msg.encode_record(
         [
@@ -74,7 +70,5 @@ def extract_and_publish_pages(spark: SparkSession, tables_dir: str, target: str
         "page_id", "position", F.lit("posts").alias("topic"), F.lit(None).cast("binary").alias("key"),
         F.lit(None).cast("int").alias("partition"), value.alias("value"),
     )
-    prepared.write.parquet(f"{base}/prepared")
-    staged = spark.read.parquet(f"{base}/prepared")
-    tp.publish(staged, target, f"{base}/delivery-log")
-    return staged.select("page_id", "position", "topic", "value")
+    sent = dl.deliver(prepared, connect or dl.stored_topics(), log or run_dir(spark, "extract_and_publish_pages"))
+    return dl.arrived(sent).select("page_id", "position", "topic", "value")

@@ -11,6 +11,7 @@ from postlens.config import bounded_broadcast, run_dir
 from postlens.functions.normalize import post_time, utc_date
 from postlens.functions.text import hashtags
 from postlens.operators import posts as ops
+from postlens.operators import ranking as rk
 from postlens.operators import sentiment as sm
 from postlens.sources import index as ix
 from postlens.plans.normalize import PARSE_TIMESTAMPS_SQL, cleaned_sql
@@ -212,6 +213,36 @@ SELECT keywords, {_COUNTS_SQL} FROM pairs JOIN ({_LATEST_LABELLED_SQL}) l USING
 """
 
 
+def negative_terms_per_keyword(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The terms that add most to the negative score of each search's negative posts.
+
+    A post's score is a sum over its terms, so each term's part in it is its occurrences times its weight.
+    """
+    weights = _weights(spark, tables_dir)
+    negative = latest_labelled(spark, tables_dir).where("sentiment = 'Negative'").select("url", "content")
+    terms = sm.term_counts(negative, "url", "content", weights)
+    runs = bounded_broadcast(read_table(spark, tables_dir, "crawl_runs").select("crawl_id", "keywords"))
+    posts = read_table(spark, tables_dir, POSTS).filter(ops.non_empty("url")).select("crawl_id", "url")
+    pairs = posts.join(runs, "crawl_id").select("keywords", "url").distinct()
+    pulls = weights.where("term <> '' AND w_negative > 0").groupBy("term").agg(F.first("w_negative").alias("w_negative"))
+    counts = pairs.join(terms, "url").groupBy("keywords", "term").agg(
+        F.count(F.lit(1)).alias("posts"), F.sum("count").alias("occurrences"))
+    pulled = counts.join(bounded_broadcast(pulls), "term").withColumn("pull", F.col("occurrences") * F.col("w_negative"))
+    ranked = rk.top_n(pulled, n, [F.round("pull", 3).desc(), F.col("term").asc()], by=["keywords"])
+    return ranked.select("keywords", "rank", "term", "posts", "occurrences", "pull")
+
+
+NEGATIVE_TERMS_PER_KEYWORD_SQL = f"""
+WITH pairs AS (SELECT DISTINCT r.keywords, p.url FROM crawled_posts p JOIN crawl_runs r USING (crawl_id) WHERE p.url <> ''),
+l AS (SELECT url, record_id FROM ({_LATEST_LABELLED_SQL}) WHERE sentiment = 'Negative'),
+t AS (SELECT keywords, term, count(*) AS posts, sum(count)::BIGINT AS occurrences
+      FROM pairs JOIN l USING (url) JOIN ({VECTORIZE_TEXT_SQL}) v USING (record_id) GROUP BY ALL)
+SELECT keywords, row_number() OVER (PARTITION BY keywords ORDER BY round(occurrences * w_negative, 3) DESC, encode(term))::INT AS rank,
+  term, posts, occurrences, occurrences * w_negative AS pull
+FROM t JOIN sentiment_weights USING (term) WHERE occurrences * w_negative > 0 QUALIFY rank <= 10
+"""
+
+
 def sentiment_per_keyword_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per saved search and UTC posting day, the distinct posts its runs collected, by sentiment.
 

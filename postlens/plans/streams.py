@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.config import run_dir
+from postlens.sources import delivery as dl
 from postlens.sources import index as ix
 from postlens.sources import topic as tp
 from postlens.sources.tables import read_table, stream_table
@@ -85,5 +86,5 @@ def stream_publish_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = run_dir(spark, "stream_publish_posts")
     posts = stream_table(spark, tables_dir, "crawled_posts")
     runs = read_table(spark, tables_dir, "crawl_runs")
-    runner.run_to_end(jobs.publish_posts(posts, runs, f"{base}/topic", f"{base}/delivery-log", f"{base}/ckpt"))
-    return spark.read.parquet(f"{base}/topic").select("topic", "key", "partition", "value")
+    runner.run_to_end(jobs.publish_posts(posts, runs, dl.stored_topics(), f"{base}/delivery-log", f"{base}/ckpt"))
+    return dl.arrived(spark.read.parquet(f"{base}/delivery-log")).select("topic", "key", "partition", "value")

@@ -65,63 +65,3 @@ def write_kafka(df: DataFrame, where: KafkaTopic, retries: int = 1) -> None:
         .options(**where.options)
         .save()
     )
-
-
-def append_to_folder_topic(df: DataFrame, path: str, replace: bool = False) -> None:
-    """Append messages to a topic kept as a Parquet folder (for offline runs and tests).
-
-    Offsets are the file writer's order within a task: unique and rising per
-    write, not dense.
-    """
-    out = df.select(
-        F.col("key").cast("binary").alias("key"),
-        F.col("value").cast("binary").alias("value"),
-        F.col("topic"),
-        F.col("partition").cast("int").alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
-        F.current_timestamp().alias("timestamp"),
-        F.lit(0).alias("timestampType"),
-    )
-    out.write.mode("overwrite" if replace else "append").parquet(path)
-
-
-def read_folder_topic(spark: SparkSession, path: str, topic: str | None = None) -> DataFrame:
-    df = spark.read.parquet(path)
-    if topic is not None:
-        df = df.filter(F.col("topic") == F.lit(topic))
-    return df
-
-
-def publish(
-    messages: DataFrame,
-    target: KafkaTopic | str,
-    log_path: str | None = None,
-    retries: int = 1,
-    replace: bool = False,
-) -> None:
-    """Publish prepared messages, withholding and logging those that cannot be sent.
-
-    ``messages`` has ``topic, key, value, partition`` and optionally
-    ``record_id``.  A NULL value (the record failed to encode) is withheld and
-    logged with its error; all others, whatever their size, go to ``target`` (a Kafka topic, or a Parquet folder standing in for one) with
-    ``retries`` retries per send, and are logged with their size.
-    """
-    size = F.octet_length("value")
-    error = F.when(F.col("value").isNull(), F.lit("record could not be encoded"))
-    marked = messages.withColumn("_error", error)
-    sendable = marked.filter(F.col("_error").isNull()).drop("_error")
-    if isinstance(target, KafkaTopic):
-        write_kafka(sendable, target, retries)
-    else:
-        append_to_folder_topic(sendable, target, replace)
-    if log_path:
-        ident = [F.col("record_id")] if "record_id" in messages.columns else [F.lit(None).cast("long").alias("record_id")]
-        marked.select(
-            *ident,
-            "topic",
-            "partition",
-            F.lit(None).cast("long").alias("offset"),
-            size.alias("value_bytes"),
-            F.current_timestamp().alias("sent_at"),
-            F.col("_error").alias("error"),
-        ).write.mode("overwrite" if replace else "append").parquet(log_path)

@@ -17,8 +17,8 @@ from postlens.functions.normalize import wire_time
 from postlens.operators import messages as msg
 from postlens.operators import sentiment as sm
 from postlens.operators.posts import non_empty
+from postlens.sources import delivery as dl
 from postlens.sources import index as ix
-from postlens.sources import topic as tp
 from postlens.streaming import runner
 
 MESSAGE_ID = ("topic", "partition", "offset")
@@ -185,29 +185,18 @@ def delivery_report(log: DataFrame, path: str, checkpoint: str, available_now: b
 
 
 def publish_posts(
-    posts: DataFrame,
-    runs: DataFrame,
-    target: tp.KafkaTopic | str,
-    log_path: str,
-    checkpoint: str,
-    available_now: bool = True,
+    posts: DataFrame, runs: DataFrame, connect: dl.Connect, log: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Publish every new collected record as a routed JSON message, one retry per send.
 
-    Messages are prepared as in the batch job; failures are withheld and
-    logged.  With a folder topic each micro-batch is written under its batch
-    id, so a replayed batch replaces its own output.
+    Messages are prepared, sent and logged as in the batch job.  A micro-batch
+    that is replayed after a restart sends its messages again and loses none.
     """
     from postlens.plans.messages import prepare_post_messages
 
-    prepared = prepare_post_messages(posts, runs)
+    prepared = prepare_post_messages(posts, runs).drop("brokers")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        where = target if isinstance(target, tp.KafkaTopic) else f"{target}/epoch={batch_id}"
-        batch.persist()
-        try:
-            tp.publish(batch, where, f"{log_path}/epoch={batch_id}", replace=True)
-        finally:
-            batch.unpersist()
+        dl.deliver(batch, connect, log)
 
     return runner.start(lambda df: df.writeStream.foreachBatch(write), prepared, checkpoint, available_now)

@@ -1,12 +1,15 @@
 """Hand-written cases at the edges: what is not a post, a time or a sum, and threads that never end."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from postlens.functions.normalize import post_time
 from postlens.operators import messages as msg
 from postlens.operators import ranking, replies, sentiment
-from postlens.sources import feed, topic
+from postlens.plans import analytics, recrawls
+from postlens.sources import delivery, feed
 
 
 # Made-up message values, broken on purpose.
@@ -37,17 +40,29 @@ def test_time_followed_by_a_line_feed_is_not_a_time(spark):
 
 
 def test_huge_counts_do_not_stop_the_ranking(spark):
-    df = spark.createDataFrame([("9000000000b", "9000000000b")], "likes string, reposts string")
-    assert ranking.with_engagement(df).first().score == (1 << 63) - 1
+    df = spark.createDataFrame([("9000000000b", "9000000000b"), ("-9000000000b", "-9000000000b")], "likes string, reposts string")
+    assert [r.score for r in ranking.with_engagement(df).collect()] == [(1 << 63) - 1, -(1 << 63)]
+
+
+def test_huge_counts_of_one_author_are_summed(spark, tmp_path):
+    made_up = [(i, f"u{i}", "a", f"{n}b", n, "1", datetime(2026, 1, i)) for i, n in ((1, "9000000000"), (2, "9000000000"))]
+    spark.createDataFrame(
+        made_up, "record_id long, url string, author string, likes string, views string, reposts string, crawled_at timestamp"
+    ).write.parquet(str(tmp_path / "crawled_posts.parquet"))
+    row = analytics.engagement_per_author(spark, str(tmp_path)).first()
+    assert (row.posts, row.likes, row.views, row.reposts) == (2, (1 << 63) - 1, 18_000_000_000, 2)
+    grown = recrawls.engagement_growth(spark, str(tmp_path))
+    assert grown.count() == 0
 
 
 def test_large_message_is_published(spark, tmp_path):
     rows = [("t", None, bytearray(b"x" * 2_000_000), None, 1), ("t", None, None, None, 2)]
     df = spark.createDataFrame(rows, "topic string, key binary, value binary, partition int, record_id long")
-    topic.publish(df, str(tmp_path / "topic"), str(tmp_path / "log"))
-    assert spark.read.parquet(str(tmp_path / "topic")).select(F.length("value")).first()[0] == 2_000_000
-    log = {r.record_id: r.error for r in spark.read.parquet(str(tmp_path / "log")).collect()}
-    assert log[1] is None and log[2]
+    df = df.withColumn("error", F.when(F.col("value").isNull(), "not encodable"))
+    sent = delivery.deliver(df, delivery.stored_topics(), str(tmp_path / "log"))
+    assert [(r.record_id, len(r.value)) for r in delivery.arrived(sent).collect()] == [(1, 2_000_000)]
+    log = {r.record_id: (r.error, r.value_bytes) for r in delivery.log_lines(sent).collect()}
+    assert log == {1: (None, 2_000_000), 2: ("not encodable", None)}
 
 
 def test_large_models_label_alike(spark, monkeypatch):
