@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,9 +13,7 @@ from postlens.functions.text import _col
 # The four string fields a post carries on the wire.
 WIRE_FIELDS = ("url", "author", "timestamp", "content")
 
-WIRE_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in WIRE_FIELDS])
-_END = "end of text"
-_FRAMED = T.ArrayType(T.StructType(list(WIRE_SCHEMA.fields) + [T.StructField(_END, T.StringType())]))
+_LONGEST = str((1 << 31) - 1)
 
 
 def value_text(value: Column | str) -> Column:
@@ -26,18 +26,20 @@ def parse_wire(value: Column | str) -> Column:
 
     NULL unless the whole text is exactly one JSON object in standard notation.
     Fields match case-sensitively, unknown keys are ignored, and a non-string
-    field value keeps its JSON text.
+    field value gives its JSON text, numbers as Spark writes them.
 
     The text is read as the first element of an array with an end mark behind
-    it, so anything after the object spoils the array or adds an element.
+    it, so anything after the object spoils the array or adds an element.  The
+    mark is new each time, so that no message can hold it.
     """
-    text = value_text(value)
+    text, end = value_text(value), uuid.uuid4().hex
+    fields = [T.StructField(f, T.StringType()) for f in (*WIRE_FIELDS, end)]
     framed = F.from_json(
-        F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"1"}}]')),
-        _FRAMED,
-        {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
+        F.concat(F.lit("["), text, F.lit(f',{{"{end}":"1"}}]')),
+        T.ArrayType(T.StructType(fields)),
+        {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": _LONGEST},
     )
-    whole = (F.size(framed) == 2) & (F.get(framed, F.lit(1)).getField(_END) == "1") & text.rlike(r"\A[ \t\r\n]*\{")
+    whole = (F.size(framed) == 2) & (F.get(framed, F.lit(1)).getField(end) == "1") & text.rlike(r"\A[ \t\r\n]*\{")
     first = F.get(framed, F.lit(0))
     return F.when(whole & first.isNotNull(), F.struct(*(first.getField(f).alias(f) for f in WIRE_FIELDS)))
 

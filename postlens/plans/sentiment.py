@@ -127,11 +127,11 @@ def write_sentiment_index(
     """
     index = index or f"{run_dir(spark, 'sentiment_index')}/index"
     rows = labelled_posts(spark, tables_dir)
+    fields = ["author", "timestamp", "sentiment"]
     if id_col:
-        ix.write_index(rows.select(id_col, "author", "timestamp", "sentiment", "record_id"), index, id_col=id_col,
-                       version=F.col("record_id"))
+        ix.write_index(rows, index, [id_col, *fields], id_col=id_col, version=["record_id"])
     else:
-        ix.write_index(rows.select("author", "timestamp", "sentiment"), index)
+        ix.write_index(rows, index, fields)
     return ix.read_index(spark, index).select("author", "timestamp", "sentiment")
 
 

@@ -150,6 +150,18 @@ def arrived(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(F.exists("attempts", lambda a: a["acked_at"].isNotNull()))
 
 
+def _as_messages(outcomes: DataFrame) -> DataFrame:
+    last = F.element_at("attempts", -1)
+    return arrived(outcomes).select(
+        "key", "value", "topic", last["partition"].alias("partition"), last["offset"].alias("offset"), last["acked_at"].alias("timestamp"),
+        F.lit(0).alias("timestampType"))
+
+
+def stream_topic(spark: SparkSession, log: str) -> DataFrame:
+    """Stored topics as a stream from the earliest offset, in the row shape of Kafka's source."""
+    return _as_messages(spark.readStream.schema(spark.read.parquet(log).schema).parquet(log))
+
+
 def log_lines(outcomes: DataFrame) -> DataFrame:
     """A line for each attempt, in the shape of the producer's own delivery log."""
     lines = outcomes.select("record_id", "topic", F.octet_length("value").alias("value_bytes"), F.inline("attempts"))

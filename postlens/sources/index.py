@@ -10,9 +10,10 @@ duplicates identified documents.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ID = "_id"
@@ -27,27 +28,38 @@ class SearchIndex:
     options: dict[str, str] = field(default_factory=dict)
 
 
-def _es_options(index: SearchIndex, id_col: str | None) -> dict[str, str]:
+def _es_options(index: SearchIndex, id_col: str | None = None, versioned: bool = False) -> dict[str, str]:
     opts = {"es.resource": index.resource, "es.index.auto.create": "true"} | dict(index.options)
     if id_col:
-        opts |= {"es.mapping.id": id_col, "es.write.operation": "upsert"}
+        opts |= {"es.mapping.id": id_col, "es.write.operation": "index"}
+    if versioned:
+        # The index itself refuses a document that is older than the one it has.
+        opts |= {"es.mapping.version": VERSION, "es.mapping.version.type": "external_gte", "es.mapping.exclude": VERSION}
     return opts
 
 
-def write_index(df: DataFrame, index: SearchIndex | str, id_col: str | None = None, version: Column | None = None) -> None:
-    """Append documents, or upsert them by ``id_col`` when given.
+def write_index(
+    df: DataFrame, index: SearchIndex | str, fields: Sequence[str], id_col: str | None = None, version: Sequence[str] = ()
+) -> None:
+    """Append documents made of ``fields``, or keep one for each ``id_col`` when given.
 
-    Rows whose id is NULL or empty are skipped in id mode.  ``version`` orders
-    competing writes of one id in a folder index (greatest wins).
+    Rows whose id is NULL or empty are skipped in id mode.  Of competing writes of one id, the greatest ``version`` wins.
+    Its first column is a time or a whole number and is all that a real index compares; a folder index compares all of
+    them.
     """
     if id_col:
         df = df.filter(F.col(id_col).isNotNull() & (F.col(id_col) != ""))
     if isinstance(index, SearchIndex):
-        df.write.format("org.elasticsearch.spark.sql").options(**_es_options(index, id_col)).mode("append").save()
+        extra = []
+        if version:
+            timed = df.schema[version[0]].dataType.typeName() == "timestamp"
+            number = F.unix_micros(version[0]) if timed else F.col(version[0]).cast("long")
+            extra = [F.greatest(F.coalesce(number, F.lit(0)), F.lit(0)).alias(VERSION)]
+        options = _es_options(index, id_col, bool(version))
+        df.select(*fields, *extra).write.format("org.elasticsearch.spark.sql").options(**options).mode("append").save()
         return
-    if id_col:
-        df = df.withColumn(ID, F.col(id_col)).withColumn(VERSION, version if version is not None else F.lit(None))
-    df.write.mode("append").parquet(index)
+    extra = [F.col(id_col).alias(ID), F.struct(*version).alias(VERSION)] if id_col else []
+    df.select(*fields, *extra).write.mode("append").parquet(index)
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:

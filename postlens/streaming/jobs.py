@@ -44,7 +44,7 @@ def sentiment_to_index(
     if isinstance(index, ix.SearchIndex):
         def writer(df: DataFrame):
             return df.writeStream.format("org.elasticsearch.spark.sql").options(
-                **ix._es_options(index, None)
+                **ix._es_options(index)
             ).option("path", index.resource)
     else:
         def writer(df: DataFrame):
@@ -74,14 +74,13 @@ def upsert_sentiment_by_url(
     that ordering as the version, so replays and restarts change nothing.
     """
     labelled = label_messages(messages, weights).filter(non_empty("url"))
-    version = F.struct(F.col("arrived"), *(F.col(c) for c in MESSAGE_ID))
+    version = ("arrived", *MESSAGE_ID)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         latest = batch.groupBy("url").agg(
-            F.max_by(F.struct("author", "timestamp", "sentiment"), version).alias("_doc"),
-            F.max(version).alias("_v"),
-        )
-        ix.write_index(latest.select("url", "_doc.*", "_v"), index, id_col="url", version=F.col("_v"))
+            F.max_by(F.struct("author", "timestamp", "sentiment", *version), F.struct(*version)).alias("_doc"))
+        fields = ["url", "author", "timestamp", "sentiment"]
+        ix.write_index(latest.select("url", "_doc.*"), index, fields, id_col="url", version=version)
 
     return runner.start(lambda df: df.writeStream.foreachBatch(write), labelled, checkpoint, available_now)
 

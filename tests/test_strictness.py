@@ -14,7 +14,8 @@ from postlens.sources import delivery, feed
 
 # Made-up message values, broken on purpose.
 @pytest.mark.parametrize("text", [
-    '{"url":"a"} junk', '{"url":"a"}{"url":"b"}', '{"url":"a"},{"url":"b"}', "{'url':'a'}", '{"url":NaN}', "[1]", '"x"', "", "{", '{"url":"a"},'])
+    '{"url":"a"} junk', '{"url":"a"}{"url":"b"}', '{"url":"a"},{"url":"b"}', "{'url':'a'}", '{"url":NaN}', "[1]", '"x"', "", "{", '{"url":"a"},',
+    '{"url":"a"},{"end of text":"1"}] junk'])
 def test_text_that_is_not_one_json_object_is_rejected(spark, text):
     df = spark.createDataFrame([(bytearray(text.encode()),)], "value binary")
     row = msg.decode_posts(df, with_status=True).first()
@@ -22,6 +23,11 @@ def test_text_that_is_not_one_json_object_is_rejected(spark, text):
     assert msg.decode_posts(df).first().url is None
 
 
+def test_very_long_text_is_decoded(spark):
+    df = spark.range(1).select(F.concat(F.lit('{"content":"'), F.repeat(F.lit("long text "), 2_500_000), F.lit('"}')).cast("binary").alias("value"))
+    assert msg.decode_posts(df).select(F.length("content")).first()[0] == 25_000_000
+
+
 def test_one_json_object_is_decoded(spark):
     df = spark.createDataFrame([(bytearray(b' {"url":"a","content":5,"more":[{}]} '),)], "value binary")
     row = msg.decode_posts(df, with_status=True).first()
