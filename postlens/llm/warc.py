@@ -17,7 +17,7 @@ from postlens.config import run_dir
 
 # Bytes of payload aimed at in one archive; an archive is held whole by one task.
 ARCHIVE_BYTES = 16 << 20
-READ_STEP = 1 << 20
+READ_STEP = 1 << 16
 
 EMPTY_MEMBER = zlib.compressobj(1, zlib.DEFLATED, 31).flush()
 INDEX = "archive string, position long, length long"
@@ -52,17 +52,26 @@ def read_records(chunks: Iterator[bytes]) -> Iterator[bytes]:
 
 def inflate(data: bytes) -> Iterator[bytes]:
     """Inflate a gzip file once, front to back, however many members it has."""
-    while data:
+    for _, chunks in members(data):
+        yield from chunks
+
+
+def members(data: bytes | memoryview) -> Iterator[tuple[list[int], Iterator[bytes]]]:
+    """The members of a gzip file: each one's bounds and inflated chunks.  The end is known once the chunks are read."""
+    view, bounds = memoryview(data), [0, 0]
+
+    def chunks() -> Iterator[bytes]:
         stream = zlib.decompressobj(31)
-        for i in range(0, len(data), READ_STEP):
-            chunk = stream.decompress(data[i:i + READ_STEP])
-            if chunk:
-                yield chunk
-            if stream.eof:
-                data = stream.unused_data + data[i + READ_STEP:]
-                break
-        else:
-            raise ValueError("the gzip stream is cut off")
+        while not stream.eof:
+            part = view[bounds[1]:bounds[1] + READ_STEP]
+            if not part:
+                raise ValueError("the gzip stream is cut off")
+            yield stream.decompress(part)
+            bounds[1] += len(part) - len(stream.unused_data)
+
+    while bounds[1] < len(view):
+        bounds = [bounds[1], bounds[1]]
+        yield bounds, chunks()
 
 
 def write_archives(pages: DataFrame, path: str, archive_bytes: int = ARCHIVE_BYTES) -> None:
@@ -70,24 +79,23 @@ def write_archives(pages: DataFrame, path: str, archive_bytes: int = ARCHIVE_BYT
 
     Rows whose payloads are equal become one response, that with the smallest ``page_id``, and revisits of it.
     A NULL html is an empty payload; rows that repeat the smallest id are all responses; a NULL id counts as the
-    greatest.  First occurrences are found on digests alone and joined back by page, so payloads are dealt out evenly
-    however many pages share one.
+    greatest.  First occurrences are found on digests alone.  Payloads are dealt to their files once, by page, and what
+    a revisit refers to is joined to them there, so they are dealt out evenly however many pages share one.
     """
     payload = F.coalesce(F.col("html"), F.lit(""))
-    rows = pages.select("page_id", "url", payload.alias("html"))
-    digests = rows.select("page_id", F.sha1(F.col("html").cast("binary")).alias("sha1"))
-    firsts = digests.groupBy("sha1").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("copies"))
+    rows = pages.select("page_id", "url", payload.alias("html"), F.sha1(payload.cast("binary")).alias("sha1"))
     # A page id may repeat with other payloads, so the digest stays part of the key.
+    rows = rows.withColumn("deal", F.xxhash64("page_id", "sha1"))
+    digests = rows.select("page_id", "sha1", "deal")
+    firsts = digests.groupBy("sha1").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("copies"))
     repeated = digests.join(firsts.where("copies > 1 and first is not null"), "sha1").where("not page_id <=> first")
-    repeated = repeated.select(F.col("page_id").alias("_page"), F.col("sha1").alias("_sha1"), "first").distinct()
+    repeated = repeated.groupBy("deal").agg(F.first("first").alias("first"))
     total = rows.select(F.sum(F.octet_length("html") + 600)).first()[0] or 0
     files = max(1, -(-total // archive_bytes))
-    rows = rows.withColumn("sha1", F.sha1(F.col("html").cast("binary")))
-    joined = rows.join(repeated, F.col("page_id").eqNullSafe(F.col("_page")) & (F.col("sha1") == F.col("_sha1")), "left")
+    joined = rows.repartition(files, "deal").join(repeated, "deal", "left")
     record = _record(F.col("page_id"), F.col("url"), F.col("html"), F.col("sha1"), F.col("first"))
-    dealt = joined.select(record.alias("value"), F.xxhash64("page_id", "url").alias("deal"))
     # The text writer ends each record with its last line feed, through one gzip stream a file.
-    dealt.repartition(files, "deal").select("value").write.option("lineSep", "\n").option("compression", "gzip").text(path)
+    joined.select(record.alias("value")).write.option("lineSep", "\n").option("compression", "gzip").text(path)
 
 
 def _record(page_id: Column, url: Column, html: Column, sha1: Column, first: Column) -> Column:
@@ -162,27 +170,34 @@ def normalise_archives(source: DataFrame, path: str, level: int = 6) -> DataFram
     return spark.read.schema(INDEX).parquet(f"{path}/index")
 
 
+def read_member(archive: bytes | memoryview, position: int, length: int) -> dict:
+    """One record of an archive, found by its entry in the offset index."""
+    return _parse(zlib.decompress(archive[position:position + length], 31))
+
+
 def read_archives(archives: DataFrame, index: DataFrame) -> DataFrame:
-    """Read indexed records back: each is cut out by its offset and inflated alone.
+    """Read all records back, member by member, and keep those that lie where the index says.
 
     Returns ``page_id`` (as text), ``url``, ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to``.
-    Digest and length of a response come from its payload, those of a revisit from its headers.
+    Digest and length of a response come from its payload, those of a revisit from its headers.  Archives are read where
+    they lie; only what was read of each record is compared with the index.
     """
     fields = "page_id string, url string, payload_bytes long, payload_digest string, record_type string, refers_to string"
-    schema = T.StructType.fromDDL(fields)
+    schema = T.StructType.fromDDL(f"{INDEX}, {fields}")
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for data, places in zip(batch.column("content"), batch.column("places"), strict=True):
-                content = memoryview(data.as_buffer())
-                rows = [
-                    _parse(zlib.decompress(content[p["position"]:p["position"] + p["length"]], 31)) for p in places.as_py()]
+            for name, data in zip(batch.column("archive"), batch.column("content"), strict=True):
+                rows = []
+                for bounds, chunks in members(data.as_buffer()):
+                    record = b"".join(chunks)
+                    if record:
+                        rows.append({"archive": name.as_py(), "position": bounds[0], "length": bounds[1] - bounds[0], **_parse(record)})
                 yield pa.RecordBatch.from_pylist(rows, arrow)
 
-    places = index.groupBy("archive").agg(F.collect_list(F.struct("position", "length")).alias("places"))
     named = archives.select(F.regexp_extract("path", "archive=([0-9a-f]+)", 1).alias("archive"), "content")
-    return named.join(places, "archive").select("content", "places").mapInArrow(run, schema)
+    return named.mapInArrow(run, schema).join(index, ["archive", "position", "length"]).drop("archive", "position", "length")
 
 
 def _parse(record: bytes) -> dict:
