@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import json
-import unicodedata
 import zlib
 from array import array
 from bisect import bisect_right
 from collections import Counter
+from functools import cache
 
 import regex
 from pyspark.sql import DataFrame
@@ -19,18 +19,22 @@ from postlens.config import stored
 from postlens.llm.common import map_texts, rank_within
 
 CAPACITY = 2048
-# Words whose ids a task remembers; the memory is emptied when it is full.
-REMEMBERED_WORDS = 500_000
+# Words whose ids a worker remembers; when there are more, it keeps those of the latest texts, so frequent ones stay.
+REMEMBERED_WORDS = 200_000
+
+_MARKS = frozenset(".,;:!?")
+_LATIN_END = "\u0250"
 
 PIECES = "array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>"
 
 
+@cache
 def encoder(tokenizer_path: str, end_id: int = 0):
     """A function from texts to their token ids as little-endian unsigned 32-bit bytes, ``end_id`` last.
 
     The vocabulary drops white space, folds case and never joins what its split pattern parts.  So each distinct word
-    is split once, the merges of each distinct part are looked up once, and both are remembered.  Texts that spell
-    out a special token go through the whole tokenizer.
+    is split once, the merges of each distinct part are looked up once, and both are remembered, from one task to the
+    next too.  Texts that spell out a special token go through the whole tokenizer.
     """
     tokenizer = Tokenizer.from_file(tokenizer_path)
     pattern = regex.compile(json.loads(tokenizer.pre_tokenizer.__getstate__())["pretokenizers"][0]["pattern"]["Regex"])
@@ -44,32 +48,44 @@ def encoder(tokenizer_path: str, end_id: int = 0):
         return array("I", ids).tobytes()
 
     def split(word: str) -> list[str]:
-        if not word.isascii():
-            # Lower-casing goes letter by letter, so a capital sigma never takes its word-final form.
-            word = unicodedata.normalize("NFC", word).replace("\u03a3", "\u03c3")
-        return pattern.findall(word.lower())
+        word = word.lower()
+        # Most words are letters, or letters and a mark at the end, and need no pattern.
+        if word.isalpha():
+            return [word]
+        if word[-1] in _MARKS and word[:-1].isalpha():
+            return [word[:-1], word[-1]]
+        return pattern.findall(word)
 
     def learn(new: list[bytes]) -> None:
-        found = [split(w.decode("utf-8", "replace")) for w in new]
+        texts = [w.decode("utf-8", "replace") for w in new]
+        # Beyond Latin letters, what counts as a letter and how marks combine is left to the tokenizer.
+        other = [i for i, t in enumerate(texts) if max(t) >= _LATIN_END]
+        words.update((new[i], packed(tokenizer.encode(texts[i], add_special_tokens=False).ids)) for i in other)
+        new = [w for w in new if w not in words]
+        found = [split(w.decode("utf-8")) for w in new]
         fresh = list({p for f in found for p in f if p not in parts})
         if fresh:
             # One call maps all parts to the vocabulary's letters; the blank, which no part holds, marks the bounds.
             mapped = to_letters.pre_tokenize_str(" ".join(fresh))[0][0].split(to_letters.pre_tokenize_str(" ")[0][0])
             merge = tokenizer.model.tokenize
             parts.update((p, packed([t.id for t in merge(m)])) for p, m in zip(fresh, mapped, strict=True))
-        words.update((w, b"".join([parts[p] for p in f])) for w, f in zip(new, found, strict=True))
+        words.update((w, parts[f[0]] if len(f) == 1 else b"".join([parts[p] for p in f])) for w, f in zip(new, found, strict=True))
 
     def encode(texts: list) -> list[bytes]:
-        if len(words) > REMEMBERED_WORDS:
-            words.clear()
-            parts.clear()
         plain = [not any(s in t for s in special) if t else True for t in texts]
-        held = [(t or "").encode("utf-8", "surrogatepass").split() if p else [] for t, p in zip(texts, plain, strict=True)]
-        learn(list({w for h in held for w in h if w not in words}))
-        return [
+        held = [(t or "").encode("utf-8", "surrogatepass").lower().split() if p else [] for t, p in zip(texts, plain, strict=True)]
+        seen = set().union(*held)
+        learn([w for w in seen if w not in words])
+        ids = [
             (b"".join(map(words.__getitem__, h)) if p else packed(tokenizer.encode(t, add_special_tokens=False).ids)) + last
             for t, p, h in zip(texts, plain, held, strict=True)
         ]
+        if len(words) > REMEMBERED_WORDS:
+            kept = {w: words[w] for w in seen}
+            words.clear()
+            words.update(kept)
+            parts.clear()
+        return ids
 
     return encode
 
