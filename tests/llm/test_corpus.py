@@ -260,6 +260,36 @@ def test_a_copy_with_long_and_short_lines_leaves_no_scrap(spark):
     assert got == {1: text, 3: "\nNew."}
 
 
+def test_near_copies_are_caught_after_their_lines_went(spark, tmp_path):
+    rng = random.Random(8)
+    lines = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(30)) + "." for _ in range(8)]
+    near = [*lines[:6], lines[6].replace(" ", " new ", 1).replace(".", " end."), lines[7] + " And more words."]
+    rows = [(1, "\n".join(lines)), (2, "\n".join(near)), (3, "\n".join(lines[:2]) + "\n" + " ".join(reversed(" ".join(lines).split())))]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    left = corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path))
+    assert left.count() == 3
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, left, str(tmp_path)).collect()} == {1, 3}
+
+
+def test_short_benchmark_items_drop_no_documents(spark, tmp_path):
+    question = "Which of these two rivers is the longer one, and why?"
+    spark.createDataFrame([(1, "Yes"), (2, question)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(1, "yes, of course"), (2, f"Quiz: {question}"), (3, None)], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()} == {1, 3}
+
+
+def test_indexed_record_is_read_alone():
+    archive = b"".join(warc._member(b"WARC/1.1\r\n%s\r\n\r\n%s" % (
+        b"WARC-Type: response\r\nWARC-Record-ID: <urn:page:%d>\r\nWARC-Target-URI: u" % i, b"HTTP/1.1 200 OK\r\n\r\nab%d\r\n\r\n" % i), 6) for i in (1, 2))
+    bounds = []
+    for found, chunks in warc.members(archive):
+        assert b"".join(chunks)
+        bounds.append(tuple(found))
+    assert bounds[0][1] == bounds[1][0]
+    assert warc.read_member(archive, bounds[1][0], bounds[1][1] - bounds[1][0])["page_id"] == "2"
+
+
 def test_repeated_byte_strings(docs, texts):
     got = {r.doc_id: r for r in repeated_bytes.remove_repeats(docs).collect()}
     seen = set()
