@@ -3,6 +3,9 @@
 Each window is represented by an anchor: of all short grams inside it, the one with the smallest hash.  Equal windows
 have equal anchors at equal places, and neighbouring windows mostly share one.  So a text is a short list of runs of
 windows with a common anchor, and only runs whose anchor turns up again anywhere need a closer look.
+
+Anchors that occur once are what a text is told about: one count with partial aggregation finds them and where they lie.
+Anchors that many texts share are never joined, so no task gets more of them than others.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +22,9 @@ from postlens.config import stored
 from postlens.llm.buffers import gram_hashes, prefix_hashes, span_hashes, text_bytes, words
 from postlens.llm.common import byte_slices
 
-RUN = "struct<anchor:bigint,at:int,lo:int,hi:int>"
 SLICE = 1 << 20
+# Low bits of a hash that give way to the gram's place; the same for all slices of text, so that anchors agree.
+PLACE_BITS = 24
 
 
 def anchor_runs(grams: np.ndarray, bounds: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, ...]:
@@ -31,7 +36,7 @@ def anchor_runs(grams: np.ndarray, bounds: np.ndarray, window: int, gram: int) -
     n = len(grams)
     if n < window - gram + 1:
         return (np.zeros(0, dtype=np.int64),) * 3
-    low = np.uint64((1 << max(1, int(n).bit_length())) - 1)
+    low = np.uint64((1 << max(PLACE_BITS, int(n).bit_length())) - 1)
     # The place breaks ties, leftmost first, and tells anchors apart afterwards.
     least = (grams & ~low) | np.arange(n, dtype=np.uint64)
     span, width = window - gram + 1, 1
@@ -51,44 +56,85 @@ def anchor_runs(grams: np.ndarray, bounds: np.ndarray, window: int, gram: int) -
     return anchor[first], starts[first], starts[np.append(first[1:], len(starts)) - 1]
 
 
-def _units(column: pa.Array, by_word: bool, gram: int) -> tuple[np.ndarray, np.ndarray]:
-    data, bounds = text_bytes(column)
-    if by_word:
-        hashed, _, _, bounds = words(data, bounds)
-        return gram_hashes(hashed, gram), bounds
-    prefix = prefix_hashes(data + np.uint8(1)) if len(data) else np.zeros(1, dtype=np.uint64)
-    at = np.arange(max(0, len(data) - gram + 1))
-    hashed = span_hashes(prefix, at, at + gram)
-    # Low bits of a product hash are weak; fold the high ones in.
-    return (hashed ^ (hashed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93), bounds
+class Units:
+    """Texts end to end as words or bytes: a hash for each gram, the texts' bounds, and where each unit lies."""
+
+    def __init__(self, texts: pa.Array, by_word: bool, gram: int):
+        self.data, self.bounds = text_bytes(texts)
+        self.first = self.end = None
+        if by_word:
+            hashed, self.first, self.end, self.bounds = words(self.data, self.bounds)
+            self.grams = gram_hashes(hashed, gram)
+            return
+        prefix = prefix_hashes(self.data + np.uint8(1)) if len(self.data) else np.zeros(1, dtype=np.uint64)
+        at = np.arange(max(0, len(self.data) - gram + 1))
+        hashed = span_hashes(prefix, at, at + gram)
+        # Low bits of a product hash are weak; fold the high ones in.
+        self.grams = (hashed ^ (hashed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+
+    def content(self, lo: int, hi: int) -> bytes:
+        """The units from ``lo`` up to ``hi``; words are parted by one blank."""
+        if self.first is None:
+            return self.data[lo:hi].tobytes()
+        return b" ".join(self.data[self.first[lo]:self.end[hi - 1]].tobytes().split())
+
+
+def recurring_runs(units: Units, lone: pa.Array, window: int, gram: int) -> tuple[np.ndarray, ...]:
+    """Runs of windows whose anchor is not ``lone``: its place, the first and last window start, and the text's number."""
+    at, lo, hi = anchor_runs(units.grams, units.bounds, window, gram)
+    single = np.zeros(len(units.grams) + 1, dtype=bool)
+    places = lone.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+    single[units.bounds[pc.list_parent_indices(lone).to_numpy(zero_copy_only=False)] + places] = True
+    again = ~single[at]
+    at, lo, hi = at[again], lo[again], hi[again]
+    return at, lo, hi, np.searchsorted(units.bounds, lo, side="right") - 1
+
+
+def lone_anchors(docs: DataFrame, window: int, gram: int, by_word: bool) -> DataFrame:
+    """``doc_id``, ``text_key`` and ``lone``, the places of anchors that occur nowhere else in the corpus.
+
+    Units are words, or bytes of the UTF-8 text.  An anchor that occurs once is its own smallest occurrence, so a count
+    and three minima name its place.  An anchor that a third of all texts share costs one row a task.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in byte_slices(batch, "text", SLICE):
+                units = Units(part.column("text"), by_word, gram)
+                at, _, _ = anchor_runs(units.grams, units.bounds, window, gram)
+                owner = np.searchsorted(units.bounds, at, side="right") - 1
+                rows = pa.array(owner)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id").take(rows), part.column("text_key").take(rows),
+                     pa.array(units.grams[at].view(np.int64)), pa.array((at - units.bounds[owner]).astype(np.int32))],
+                    names=["doc_id", "text_key", "anchor", "at"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    rows = docs.select("doc_id", "text_key", "text").mapInArrow(run, f"doc_id {kind}, text_key long, anchor long, at int")
+    once = rows.groupBy("anchor").agg(
+        F.count(F.lit(1)).alias("n"), *(F.min(c).alias(c) for c in ("doc_id", "text_key", "at"))).where("n = 1")
+    return stored(once.groupBy("doc_id", "text_key").agg(F.collect_list("at").alias("lone")), "lone-anchors")
 
 
-def recurring_runs(docs: DataFrame, window: int, gram: int, by_word: bool) -> DataFrame:
-    """``doc_id``, ``text_key`` and the ``runs`` whose anchor occurs more than once in the corpus.
+def recurring_parts(docs: DataFrame, lone: DataFrame, window: int, gram: int, by_word: bool) -> DataFrame:
+    """A row for each run of windows with a recurring anchor: ``anchor``, its place ``at``, ``lo``, ``hi`` and ``content``.
 
-    Units are words, or bytes of the UTF-8 text.  Anchors are counted with partial aggregation, so one that a third
-    of all texts share costs one row a task.
+    ``content`` is all that the windows cover; each text's runs are cut out here, so no row carries its whole text.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in byte_slices(batch, "text", SLICE):
-                grams, bounds = _units(part.column("text"), by_word, gram)
-                at, lo, hi = anchor_runs(grams, bounds, window, gram)
-                offsets = np.searchsorted(lo, bounds).astype(np.int32)
-                base = np.repeat(bounds[:-1], np.diff(offsets))
-                fields = [grams[at].view(np.int64), *((x - base).astype(np.int32) for x in (at, lo, hi))]
-                lists = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(
-                    [pa.array(x) for x in fields], names=["anchor", "at", "lo", "hi"]))
+                units = Units(part.column("text"), by_word, gram)
+                at, lo, hi, owner = recurring_runs(units, part.column("lone"), window, gram)
+                base, rows = units.bounds[owner], pa.array(owner)
+                content = [units.content(a, b + window) for a, b in zip(lo.tolist(), hi.tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("text_key"), lists], names=["doc_id", "text_key", "runs"])
+                    [part.column("doc_id").take(rows), part.column("text_key").take(rows), pa.array(units.grams[at].view(np.int64)),
+                     *(pa.array((x - base).astype(np.int32)) for x in (at, lo, hi)), pa.array(content, pa.binary())],
+                    names=["doc_id", "text_key", "anchor", "at", "lo", "hi", "content"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    found = docs.select("doc_id", "text_key", "text").mapInArrow(run, f"doc_id {kind}, text_key long, runs array<{RUN}>")
-    rows = found.select("doc_id", "text_key", F.explode("runs").alias("run"))
-    again = rows.groupBy(F.col("run.anchor").alias("anchor")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    return stored(
-        rows.join(again, F.col("run.anchor") == F.col("anchor")).groupBy("doc_id", "text_key").agg(
-            F.collect_list("run").alias("runs")), "runs")
+    return _joined(docs, lone).select("doc_id", "text_key", "text", "lone").mapInArrow(
+        run, f"doc_id {kind}, text_key long, anchor long, at int, lo int, hi int, content binary")
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
@@ -97,35 +143,38 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_key"))
 
 
-def with_texts(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Join columns found per ``doc_id`` and ``text_key`` to the texts that have them."""
-    return docs.join(
-        found.withColumnsRenamed({"doc_id": "_id", "text_key": "_key"}),
-        F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))).drop("_id", "_key")
-
-
-def per_text(docs: DataFrame, runs: DataFrame, spared: DataFrame) -> DataFrame:
-    """``doc_id`` and a struct ``text`` of each text, its recurring runs and the ranges spared; both may be NULL."""
-    other = spared.withColumnsRenamed({"doc_id": "_id", "text_key": "_key"})
-    found = runs.join(
-        other, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left").drop("_id", "_key")
+def _joined(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Add the columns found per ``doc_id`` and ``text_key`` to the texts; NULL where nothing was found."""
     found = found.withColumnsRenamed({"doc_id": "_id", "text_key": "_key"})
-    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left")
-    return joined.select("doc_id", F.struct("text", "runs", "spared").alias("text"))
-
-
-def covered(runs: list[dict], spared: list[dict] | None, window: int, size: int) -> np.ndarray:
-    """Which of ``size`` units lie in a window of ``runs`` that ``spared`` doesn't list."""
-    start = np.zeros(size + 1, dtype=bool)
-    for r in runs:
-        start[r["lo"]:r["hi"] + 1] = True
-    for s in spared or ():
-        start[s["lo"]:s["hi"] + 1] = False
-    at = np.flatnonzero(start)
-    edge = np.zeros(size + 1, dtype=np.int64)
-    np.add.at(edge, at, 1)
-    np.add.at(edge, at + window, -1)
-    return np.cumsum(edge[:-1]) > 0
+    return docs.join(
+        found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left").drop("_id", "_key")
+
+
+def per_text(docs: DataFrame, lone: DataFrame, spared: DataFrame) -> DataFrame:
+    """``doc_id`` and a struct ``text`` of each text, its lone anchors and the ranges spared; both may be NULL."""
+    return _joined(_joined(docs, lone), spared).select("doc_id", F.struct("text", "lone", "spared").alias("text"))
+
+
+def covered(rows: list[dict], window: int, gram: int, by_word: bool) -> list[np.ndarray | None]:
+    """For each text of :func:`per_text`, which units lie in a recurring window that is not spared; None if none can."""
+    units = Units(pa.array([r["text"] for r in rows], pa.string()), by_word, gram)
+    lone = pa.array([r["lone"] for r in rows], pa.list_(pa.int32()))
+    _, lo, hi, owner = recurring_runs(units, lone, window, gram)
+    edges = np.searchsorted(owner, np.arange(len(rows) + 1))
+    masks: list[np.ndarray | None] = [None] * len(rows)
+    for i in np.unique(owner).tolist():
+        base, size = units.bounds[i], int(units.bounds[i + 1] - units.bounds[i])
+        start = np.zeros(size + 1, dtype=bool)
+        for a, b in zip(lo[edges[i]:edges[i + 1]] - base, hi[edges[i]:edges[i + 1]] - base, strict=True):
+            start[a:b + 1] = True
+        for s in rows[i]["spared"] or ():
+            start[s["lo"]:s["hi"] + 1] = False
+        at = np.flatnonzero(start)
+        edge = np.zeros(size + 1, dtype=np.int64)
+        edge[at] += 1
+        edge[at + window] -= 1
+        masks[i] = np.cumsum(edge[:-1]) > 0
+    return masks
 
 
 def spans(mask: np.ndarray) -> np.ndarray:

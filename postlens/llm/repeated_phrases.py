@@ -8,28 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.config import stored
-from postlens.llm.common import bound, map_texts, split_words
-from postlens.llm.recurrence import covered, keyed_texts, per_text, recurring_runs, spans, with_texts
+from postlens.llm.common import bound, map_texts
+from postlens.llm.recurrence import covered, keyed_texts, lone_anchors, per_text, recurring_parts, spans
 
 WINDOW = 35
 GRAM = 8
 
 
-def _single_windows(texts: DataFrame, window: int) -> DataFrame:
+def _single_windows(parts: DataFrame, window: int) -> DataFrame:
     """The windows in recurring runs that occur only once after all, as ranges per document.
 
     Runs are first told apart as wholes.  A run that recurs whole is done; only where an anchor has several different
     runs, at the edges of passages, are single windows compared.
     """
-    def cut(words):
-        return F.transform("runs", lambda r: F.struct(
-            r, F.array_join(F.slice(words, r["lo"] + 1, r["hi"] - r["lo"] + window), " ")))
-
-    # Runs are cut out before they become rows, so no row carries its whole text.
-    parts = texts.select("doc_id", "text_key", F.inline(bound(split_words(F.col("text")), cut)).alias("run", "words"))
+    words = F.col("content").cast("string")
     runs = parts.select(
-        F.col("run.anchor").alias("anchor"), F.xxhash64("words").alias("whole"),
-        F.struct("doc_id", "text_key", "run.lo", "run.hi").alias("place"), "words")
+        "anchor", F.xxhash64("content").alias("whole"), F.struct("doc_id", "text_key", "lo", "hi").alias("place"), words.alias("words"))
     wholes = stored(
         runs.groupBy("anchor", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("place", "words")).alias("first")), "runs")
     several = wholes.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("anchor")
@@ -64,17 +58,17 @@ def remove_recurring(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     shards, each with an automaton of the passages confirmed for it, which locates every occurrence in them.
     """
     keyed = keyed_texts(docs)
-    runs = recurring_runs(keyed, window, min(GRAM, window), by_word=True)
-    single = _single_windows(with_texts(keyed, runs), window)
+    gram = min(GRAM, window)
+    lone = lone_anchors(keyed, window, gram, by_word=True)
+    single = _single_windows(recurring_parts(keyed, lone, window, gram, by_word=True), window)
 
     def start():
         def work(rows: list) -> list:
             split = [r["text"].encode("utf-8", "surrogatepass").split() for r in rows]
             passages = set()
-            for row, words in zip(rows, split, strict=True):
-                if row["runs"]:
-                    for a, b in spans(covered(row["runs"], row["spared"], window, len(words))):
-                        passages.add(_line(words[a:b]))
+            for mask, words in zip(covered(rows, window, gram, by_word=True), split, strict=True):
+                if mask is not None:
+                    passages.update(_line(words[a:b]) for a, b in spans(mask))
             kept = split
             if passages:
                 automaton = compile_passages(passages)
@@ -88,7 +82,7 @@ def remove_recurring(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         return work
 
     fields = "n_words long, n_removed long, kept_text string"
-    return map_texts(per_text(keyed, runs, single), ["doc_id"], fields, start)
+    return map_texts(per_text(keyed, lone, single), ["doc_id"], fields, start)
 
 
 def _line(words: list[bytes]) -> str:
