@@ -1,36 +1,75 @@
-"""Keyword search over post text.
+"""Keyword search over post text, and what a search returns at a given time.
 
 A post matches a search when every word of the search equals some token of
-the post's lower-cased text.  Searches are few next to posts, so their words
-are broadcast (behind a size check) and joined to each post's distinct tokens;
-counting the matched words per (search, post) decides the match.  No post
-table is shuffled by token, so common words cause no skew.
+the post's lower-cased text.  Searches are few next to posts, so they are
+broadcast (behind a size check) and met by one of their words, the longest,
+which is seldom a common one; the other words are tested within the row.  Posts
+are not shuffled, so common words cause no skew.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.config import bounded_broadcast
 from postlens.functions.text import keyword_words, search_words
 
+# A block of one level holds this many bits' worth of blocks of the level below; the lowest are hours since year 1.
+BLOCK_BITS = 4
+LEVELS = 7
+YEAR_ONE = 62_135_596_800
 
-def match_keywords(posts: DataFrame, key: str, text_col: str, searches: DataFrame) -> DataFrame:
-    """(keywords, key) for every post whose text holds all words of ``keywords``.
+
+def match_keywords(posts: DataFrame, text_col: str, searches: DataFrame) -> DataFrame:
+    """``posts`` with ``keywords``: a row for every search whose words the text all holds.
 
     ``searches`` has a ``keywords`` column of space-separated words.
     """
+    longest = F.array_min(F.transform("_words", lambda w: F.struct((-F.length(w)).alias("n"), w.alias("word"))))
     words = (
         searches.select("keywords")
         .distinct()
         .withColumn("_words", keyword_words("keywords"))
         .filter(F.size("_words") > 0)
-        .select("keywords", F.size("_words").alias("_n"), F.explode("_words").alias("_token"))
-    )
-    words = bounded_broadcast(words)
-    post_tokens = posts.select(key, F.explode(F.array_distinct(search_words(F.col(text_col)))).alias("_token"))
-    hits = post_tokens.join(words, "_token").groupBy("keywords", key).agg(
-        F.count(F.lit(1)).alias("_hits"), F.first("_n").alias("_n")
+        .select("keywords", "_words", longest["word"].alias("_token"))
     )
-    return hits.filter(F.col("_hits") == F.col("_n")).select("keywords", key)
+    tokens = posts.withColumn("_tokens", F.array_distinct(search_words(F.col(text_col))))
+    met = tokens.withColumn("_token", F.explode("_tokens")).join(bounded_broadcast(words), "_token")
+    return met.filter(F.size(F.array_except("_words", "_tokens")) == 0).drop("_token", "_tokens", "_words")
+
+
+def _hour(time: Column) -> Column:
+    return F.floor((F.unix_seconds(time) + YEAR_ONE) / 3600)
+
+
+def results_as_of(matches: DataFrame, runs: DataFrame) -> DataFrame:
+    """The first ``max_posts`` matches of each run among those posted no later than it started, with their ``rank``.
+
+    ``matches`` has ``keywords``, ``lang``, ``order_by``, ``url``, ``post_time`` and ``sort_key`` (greatest first).
+    Time is cut into hours, and hours into ever larger blocks, of which each keeps only its best matches.  The time
+    before a run is made up of a few blocks, so a search that runs often doesn't meet all its matches each time.
+    """
+    search = ["keywords", "lang", "order_by"]
+    most = int(runs.agg(F.max("max_posts")).first()[0] or 0)
+    best_first = [F.col("sort_key").desc(), F.col("url").asc()]
+    levels = F.sequence(F.lit(0), F.lit(LEVELS - 1))
+    blocks = matches.withColumn("hour", _hour(F.col("post_time"))).select(
+        "*", F.explode(levels).alias("level")).withColumn("block", F.expr(f"shiftright(hour, level * {BLOCK_BITS})"))
+    order = Window.partitionBy(*search, "level", "block").orderBy(*best_first)
+    best = blocks.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= most)
+    # At each level: the blocks before the run's own that its block on the next level holds.
+    before = runs.withColumn("hour", _hour(F.col("started_at"))).select(
+        "*", F.explode(levels).alias("level")).withColumn("own", F.expr(f"shiftright(hour, level * {BLOCK_BITS})"))
+    count = F.col("own") % (1 << BLOCK_BITS)
+    before = before.filter(count > 0).select(
+        "crawl_id", "max_posts", *search, "level", F.explode(F.sequence(F.col("own") - count, F.col("own") - 1)).alias("block"))
+    found = ["crawl_id", "max_posts", "url", "post_time", "sort_key"]
+    earlier = before.join(best, [*search, "level", "block"]).select(*found)
+    same_hour = (
+        runs.withColumn("hour", _hour(F.col("started_at")))
+        .join(matches.withColumn("hour", _hour(F.col("post_time"))), [*search, "hour"])
+        .filter("post_time <= started_at").select(*found))
+    rank = F.row_number().over(Window.partitionBy("crawl_id").orderBy(*best_first)).cast("int")
+    ranked = earlier.union(same_hour).withColumn("rank", rank)
+    return ranked.filter((F.col("rank") <= most) & (F.col("rank") <= F.col("max_posts"))).select("crawl_id", "rank", "url", "post_time")

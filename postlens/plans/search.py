@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.config import bounded_broadcast
+from postlens.config import bounded_broadcast, stored
 from postlens.functions.normalize import post_time
 from postlens.operators import posts as ops
 from postlens.operators import ranking as rk
-from postlens.operators.search import match_keywords
+from postlens.operators.search import match_keywords, results_as_of
 from postlens.plans.normalize import PARSE_COUNTS_SQL, PARSE_TIMESTAMPS_SQL
 from postlens.sources.tables import read_table
 
@@ -20,7 +20,7 @@ def search_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(keywords, record_id) for every saved search and every row holding all its words."""
     runs = read_table(spark, tables_dir, "crawl_runs")
     posts = read_table(spark, tables_dir, POSTS).select("record_id", "content")
-    return match_keywords(posts, "record_id", "content", runs)
+    return match_keywords(posts, "content", runs).select("keywords", "record_id")
 
 
 SEARCH_POSTS_SQL = r"""
@@ -121,18 +121,12 @@ def crawl_search_results(spark: SparkSession, tables_dir: str) -> DataFrame:
         post_time("timestamp").alias("post_time"),
         "score",
     )
-    candidates = candidates.filter(F.col("post_time").isNotNull())
-    matched = match_keywords(candidates, "url", "content", runs).join(candidates.drop("content"), "url")
-    bound = runs.agg(F.max("max_posts")).first()[0] or 0
-    joined = matched.join(bounded_broadcast(runs), "keywords").filter(
-        (F.col("language").isNull() | (F.col("language") == F.col("lang")))
-        & (F.col("post_time") <= F.col("started_at"))
-    )
+    matched = match_keywords(candidates.filter(F.col("post_time").isNotNull()), "content", runs).drop("content")
+    searches = runs.select("keywords", "lang", "order_by").distinct()
+    matched = matched.join(bounded_broadcast(searches), "keywords").filter("language is null or language = lang")
     sort_key = F.when(F.col("order_by") == "top", F.col("score")).otherwise(F.unix_micros("post_time"))
-    w = Window.partitionBy("crawl_id").orderBy(sort_key.desc(), F.col("url").asc())
-    ranked = joined.withColumn("rank", F.row_number().over(w).cast("int"))
-    ranked = ranked.filter((F.col("rank") <= F.lit(int(bound))) & (F.col("rank") <= F.col("max_posts")))
-    return ranked.select("crawl_id", "rank", "url", "post_time")
+    matches = matched.select("keywords", "lang", "order_by", "url", "post_time", sort_key.alias("sort_key"))
+    return results_as_of(stored(matches, "search-matches"), runs)
 
 
 CRAWL_SEARCH_RESULTS_SQL = rf"""
