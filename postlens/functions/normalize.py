@@ -86,15 +86,14 @@ _DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)$"
 _INTEGER = r"^[+-]?\d+$"
 
 
-def display_count(c: Column | str) -> Column:
-    """Turn a display count ('1.2K', '1,234', ' 12 ', '4.1M') into a BIGINT.
+def read_count(c: Column | str) -> Column:
+    """Turn a display count ('1.2K', '1,234', ' 12 ', '4.1M') into a BIGINT; NULL when it can't be read.
 
     Commas are removed and the text lower-cased.  If it holds 'k' anywhere
     (else 'm', else 'b') every such letter is removed, the rest read as a
     decimal number, multiplied by 1e3, 1e6 or 1e9 in double precision and
     truncated toward zero, so '4.1M' gives 4099999.  Otherwise it must be a
-    signed base-10 integer.  Surrounding white space is allowed; anything else,
-    '' and NULL give 0.
+    signed base-10 integer.  Surrounding white space is allowed.
     """
     s = F.lower(F.regexp_replace(_col(c), ",", ""))
 
@@ -104,13 +103,17 @@ def display_count(c: Column | str) -> Column:
         return value.try_cast("long")
 
     plain = _strip(s)
-    parsed = (
+    return (
         F.when(s.contains("k"), scaled("k", 1e3))
         .when(s.contains("m"), scaled("m", 1e6))
         .when(s.contains("b"), scaled("b", 1e9))
         .otherwise(F.when(plain.rlike(_INTEGER), plain.try_cast("long")))
     )
-    return F.coalesce(parsed, F.lit(0).cast("long"))
+
+
+def display_count(c: Column | str) -> Column:
+    """As :func:`read_count`, with 0 for text that can't be read, '' and NULL."""
+    return F.coalesce(read_count(c), F.lit(0).cast("long"))
 
 
 def as_long(total: Column) -> Column:

@@ -147,3 +147,26 @@ def lost_records(records: DataFrame, log: DataFrame) -> DataFrame:
     outcome = retry_outcomes(log).select("record_id", "outcome")
     reason = F.when(F.col("outcome").isNull(), "unsent").when(F.col("outcome") == "failed", "failed")
     return records.join(outcome, "record_id", "left").withColumn("reason", reason).where("reason IS NOT NULL").drop("outcome")
+
+
+def find_lost(log: DataFrame, messages: DataFrame) -> DataFrame:
+    """What the topic holds at the place of each acknowledged send: its ``status``.
+
+    'present': a message of the size that was sent; 'replaced': one of another size; 'expired', 'beyond' or 'gap': none, the
+    offset lying before, after or among those the topic partition still has.
+    """
+    place = ["topic", "partition", "offset"]
+    acked = log.filter("acked_at IS NOT NULL AND partition IS NOT NULL AND offset IS NOT NULL AND error IS NULL")
+    sends = acked.select("attempt_id", "record_id", *place, "value_bytes").dropDuplicates(["attempt_id"])
+    size = F.coalesce(F.octet_length("value"), F.lit(0))
+    held = messages.select(*place, size.alias("held_bytes")).groupBy(*place).agg(F.max("held_bytes").alias("held_bytes"))
+    range_ = messages.groupBy("topic", "partition").agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
+    status = (
+        F.when(F.col("held_bytes") == F.col("value_bytes"), "present")
+        .when(F.col("held_bytes").isNotNull(), "replaced")
+        .when(F.col("offset") < F.col("first"), "expired")
+        .when(F.col("first").isNull() | (F.col("offset") > F.col("last")), "beyond")
+        .otherwise("gap")
+    )
+    return sends.join(held, place, "left").join(range_, ["topic", "partition"], "left").select(
+        "attempt_id", "record_id", *place, status.alias("status"))

@@ -168,6 +168,23 @@ WHERE record_id NOT IN (SELECT record_id FROM send_attempts WHERE record_id IS N
 """
 
 
+def find_lost_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Acknowledged sends and whether the topic still holds them; a reader that tolerates lost offsets says nothing."""
+    return msg.find_lost(read_table(spark, tables_dir, "send_attempts"), read_table(spark, tables_dir, "topic_messages"))
+
+
+FIND_LOST_MESSAGES_SQL = """
+WITH s AS (SELECT DISTINCT attempt_id, record_id, topic, partition, "offset", value_bytes FROM send_attempts
+           WHERE acked_at IS NOT NULL AND partition IS NOT NULL AND "offset" IS NOT NULL AND error IS NULL),
+m AS (SELECT DISTINCT topic, partition, "offset", coalesce(octet_length(value), 0) AS size FROM topic_messages),
+r AS (SELECT topic, partition, min("offset") AS lo, max("offset") AS hi FROM m GROUP BY ALL)
+SELECT attempt_id, record_id, s.topic, s.partition, s."offset",
+  CASE WHEN size = value_bytes THEN 'present' WHEN size IS NOT NULL THEN 'replaced' WHEN s."offset" < lo THEN 'expired'
+       WHEN lo IS NULL OR s."offset" > hi THEN 'beyond' ELSE 'gap' END AS status
+FROM s LEFT JOIN m USING (topic, partition, "offset") LEFT JOIN r USING (topic, partition)
+"""
+
+
 def late_message_report(spark: SparkSession, tables_dir: str, late_seconds: int = 3600) -> DataFrame:
     """Per topic and arrival day: messages, those with a post time, late ones, worst lag."""
     messages = read_table(spark, tables_dir, TOPIC).select("topic", F.col("timestamp").alias("arrived"), "value")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postlens.config import bounded_broadcast, stored
 from postlens.functions.normalize import post_time
+from postlens.functions.text import keyword_words, search_words
 from postlens.operators import posts as ops
 from postlens.operators import ranking as rk
 from postlens.operators.search import match_keywords, results_as_of
@@ -148,3 +149,50 @@ SELECT crawl_id, rank, url, post_time FROM (
   FROM m)
 WHERE rank <= max_posts
 """
+
+
+def suggest_search_words(spark: SparkSession, tables_dir: str, n: int = 10, min_posts: int = 5) -> DataFrame:
+    """The words that set each search's posts apart most from all other posts, as candidates to add to the search.
+
+    ``score`` is the log-likelihood ratio of a word's posts inside and outside the search's results.  Words are counted for
+    all posts once and for each search's posts; what lies outside is the difference, so no search meets the other posts.
+    """
+    runs = read_table(spark, tables_dir, "crawl_runs").select("crawl_id", "keywords")
+    posts = read_table(spark, tables_dir, POSTS)
+    latest = ops.latest_copies(posts.select("url", "content", "crawled_at", "record_id"))
+    words = latest.select("url", F.array_distinct(search_words("content")).alias("words"))
+    found = posts.filter(ops.non_empty("url")).select("crawl_id", "url").join(bounded_broadcast(runs), "crawl_id")
+    pairs = stored(found.select("keywords", "url").distinct(), "search-posts")
+    one = F.count(F.lit(1))
+    inside = pairs.join(words, "url").select("keywords", F.explode("words").alias("word")).groupBy("keywords", "word").agg(one.alias("posts"))
+    inside = inside.filter(F.col("posts") >= min_posts)
+    total = words.select(F.explode("words").alias("word")).groupBy("word").agg(one.alias("all")).filter(F.col("all") >= min_posts)
+    sizes = pairs.groupBy("keywords").agg(one.alias("n")).crossJoin(F.broadcast(latest.agg(one.alias("size"))))
+    a, b = F.col("posts"), F.col("other_posts")
+    e, f = (F.col("n") * F.col("all") / F.col("size"), (F.col("size") - F.col("n")) * F.col("all") / F.col("size"))
+    score = 2 * (a * F.ln(a / e) + F.when(b > 0, b * F.ln(b / f)).otherwise(0.0))
+    scored = (
+        inside.join(total, "word").join(bounded_broadcast(sizes), "keywords")
+        .withColumn("other_posts", F.col("all") - a)
+        .filter((a > e) & ~F.array_contains(keyword_words("keywords"), F.col("word")))
+        .withColumn("score", score))
+    ranked = rk.top_n(scored, n, [F.round("score", 3).desc(), F.col("word").asc()], by=["keywords"])
+    return ranked.select("keywords", "rank", "word", "posts", "other_posts", "score")
+
+
+SUGGEST_SEARCH_WORDS_SQL = r"""
+WITH latest AS (
+  SELECT url, list_distinct(regexp_extract_all(lower(content), '[\p{L}\p{N}_]+')) AS words FROM crawled_posts WHERE url <> ''
+  QUALIFY row_number() OVER (PARTITION BY url ORDER BY crawled_at DESC, record_id DESC) = 1),
+pairs AS (SELECT DISTINCT keywords, url FROM crawled_posts JOIN crawl_runs USING (crawl_id) WHERE url <> ''),
+w AS (SELECT url, unnest(words) AS word FROM latest),
+i AS (SELECT keywords, word, count(*) AS a FROM pairs JOIN w USING (url) GROUP BY ALL),
+t AS (SELECT word, count(*) AS c FROM w GROUP BY word),
+s AS (SELECT keywords, count(*) AS n, (SELECT count(*) FROM latest) AS size FROM pairs GROUP BY keywords),
+x AS (SELECT *, c - a AS b, n * c / size AS e, (size - n) * c / size AS f FROM i JOIN t USING (word) JOIN s USING (keywords)
+      WHERE a >= 5 AND a > n * c / size AND NOT list_contains(string_split(lower(keywords), ' '), word)),
+y AS (SELECT *, 2 * (a * ln(a / e) + CASE WHEN b > 0 THEN b * ln(b / f) ELSE 0 END) AS score FROM x)
+SELECT keywords, row_number() OVER (PARTITION BY keywords ORDER BY round(score, 3) DESC, encode(word))::INT AS rank,
+  word, a AS posts, b AS other_posts, score
+FROM y QUALIFY rank <= 10
+"""
