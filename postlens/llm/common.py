@@ -73,11 +73,14 @@ def byte_slices(batch: pa.RecordBatch, column: str, limit: int = 4 << 20) -> Ite
         yield batch.slice(first)
 
 
-def map_texts(docs: DataFrame, carry: list[str], fields: str, start: Callable[[], Callable[[list], list]]) -> DataFrame:
+def map_texts(
+    docs: DataFrame, carry: list[str], fields: str, start: Callable[[], Callable[[list], list]], limit: int = 4 << 20
+) -> DataFrame:
     """Run Python over the column ``text`` in Arrow batches, passing the columns ``carry`` through unchanged.
 
     ``start`` is called once in each task and returns the function that turns a list of texts into one list for each
-    column of the DDL string ``fields``.  ``text`` may be a struct that holds a text of that name and more.
+    column of the DDL string ``fields``.  ``text`` may be a struct that holds a text of that name and more.  Texts come
+    in lists of about ``limit`` bytes.
     """
     schema = T.StructType([docs.schema[c] for c in carry] + T.StructType.fromDDL(fields).fields)
     arrow = to_arrow_schema(schema)
@@ -85,7 +88,7 @@ def map_texts(docs: DataFrame, carry: list[str], fields: str, start: Callable[[]
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
         for batch in batches:
-            for part in byte_slices(batch, "text"):
+            for part in byte_slices(batch, "text", limit):
                 made = work(part.column("text").to_pylist())
                 columns = [part.column(c) for c in carry]
                 columns += [pa.array(v, arrow.field(len(carry) + i).type) for i, v in enumerate(made)]

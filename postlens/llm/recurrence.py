@@ -22,7 +22,8 @@ from postlens.config import stored
 from postlens.llm.buffers import gram_hashes, prefix_hashes, span_hashes, text_bytes, words
 from postlens.llm.common import byte_slices
 
-SLICE = 1 << 20
+# Bytes of text hashed at once; arrays of this length stay in the processor's cache.
+SLICE = 1 << 17
 # Low bits of a hash that give way to the gram's place; the same for all slices of text, so that anchors agree.
 PLACE_BITS = 24
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from postlens.config import stored
 from postlens.llm.buffers import prefix_hashes, span_hashes
 from postlens.llm.common import map_texts
-from postlens.llm.recurrence import covered, keyed_texts, lone_anchors, per_text, recurring_parts, spans
+from postlens.llm.recurrence import SLICE, covered, keyed_texts, lone_anchors, per_text, recurring_parts, spans
 
 WINDOW = 100
 GRAM = 24
@@ -244,4 +244,4 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         return work
 
     fields = "n_bytes long, n_removed long, spans array<struct<start:int,end:int>>, kept binary"
-    return map_texts(per_text(keyed, lone, spared), ["doc_id"], fields, start)
+    return map_texts(per_text(keyed, lone, spared), ["doc_id"], fields, start, SLICE)

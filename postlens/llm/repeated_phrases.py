@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postlens.config import stored
 from postlens.llm.common import bound, map_texts
-from postlens.llm.recurrence import covered, keyed_texts, lone_anchors, per_text, recurring_parts, spans
+from postlens.llm.recurrence import SLICE, covered, keyed_texts, lone_anchors, per_text, recurring_parts, spans
 
 WINDOW = 35
 GRAM = 8
@@ -82,7 +82,7 @@ def remove_recurring(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         return work
 
     fields = "n_words long, n_removed long, kept_text string"
-    return map_texts(per_text(keyed, lone, single), ["doc_id"], fields, start)
+    return map_texts(per_text(keyed, lone, single), ["doc_id"], fields, start, SLICE)
 
 
 def _line(words: list[bytes]) -> str:
