@@ -36,11 +36,34 @@ def label_messages(messages: DataFrame, weights: DataFrame) -> DataFrame:
     return labelled.select(*MESSAGE_ID, "arrived", "url", "author", "timestamp", "sentiment")
 
 
+def labelled_stream(messages: DataFrame, weights: DataFrame, checkpoint: str, available_now: bool = True) -> DataFrame:
+    """As :func:`label_messages` for a stream, with models of any size.
+
+    A model too large to ship to every task is joined to the texts, which a stream can't do before it aggregates.  Then a
+    stream of its own labels each micro-batch into a folder under ``checkpoint``, and the result is that folder as a stream.
+    """
+    if not messages.isStreaming or weights.count() <= sm.MODEL_BROADCAST_MAX_TERMS:
+        return label_messages(messages, weights)
+    spark = messages.sparkSession
+    folder = f"{checkpoint}/labelled"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # A batch that is replayed after it was written stays as it is, so its rows are not read twice.
+        if not runner.is_written(spark, f"{folder}/rows/{batch_id}"):
+            label_messages(batch, weights).write.mode("overwrite").parquet(f"{folder}/rows/{batch_id}")
+
+    query = runner.start(lambda df: df.writeStream.foreachBatch(write), messages, f"{folder}/progress", available_now)
+    if available_now:
+        runner.run_to_end(query)
+    schema = label_messages(spark.createDataFrame([], messages.schema), weights).schema
+    return spark.readStream.schema(schema).parquet(f"{folder}/rows/*")
+
+
 def sentiment_to_index(
     messages: DataFrame, weights: DataFrame, index: ix.SearchIndex | str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Append (author, timestamp, sentiment) documents without an id to the index."""
-    docs = label_messages(messages, weights).select("author", "timestamp", "sentiment")
+    docs = labelled_stream(messages, weights, checkpoint, available_now).select("author", "timestamp", "sentiment")
     if isinstance(index, ix.SearchIndex):
         def writer(df: DataFrame):
             return df.writeStream.format("org.elasticsearch.spark.sql").options(
@@ -56,7 +79,7 @@ def sentiment_to_files(
     messages: DataFrame, weights: DataFrame, path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Label messages into a Parquet file sink keyed by message id (exactly once per message)."""
-    rows = label_messages(messages, weights).select(*MESSAGE_ID, "author", "timestamp", "sentiment")
+    rows = labelled_stream(messages, weights, checkpoint, available_now).select(*MESSAGE_ID, "author", "timestamp", "sentiment")
     return runner.start(
         lambda df: df.writeStream.format("parquet").option("path", path).outputMode("append"),
         rows,
@@ -73,7 +96,7 @@ def upsert_sentiment_by_url(
     Each micro-batch is first reduced to one row per url, then upserted with
     that ordering as the version, so replays and restarts change nothing.
     """
-    labelled = label_messages(messages, weights).filter(non_empty("url"))
+    labelled = labelled_stream(messages, weights, checkpoint, available_now).filter(non_empty("url"))
     version = ("arrived", *MESSAGE_ID)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -99,7 +122,7 @@ def author_sentiment_totals(
     messages: DataFrame, weights: DataFrame, path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Running sentiment counts per decoded author, every message counted, updated per micro-batch."""
-    totals = _sentiment_totals(label_messages(messages, weights), "author")
+    totals = _sentiment_totals(labelled_stream(messages, weights, checkpoint, available_now), "author")
     return runner.start(
         lambda df: df.writeStream.outputMode("update").foreachBatch(runner.versioned_upsert(path, ["author"])),
         totals,
@@ -126,7 +149,7 @@ def window_sentiment(
     closes; ``'update'`` (default) also keeps the counts of windows still
     open, so a finite run ends with every window present.
     """
-    timed = label_messages(messages, weights).withColumn("event_time", wire_time("timestamp"))
+    timed = labelled_stream(messages, weights, checkpoint, available_now).withColumn("event_time", wire_time("timestamp"))
     counts = (
         timed.filter(F.col("event_time").isNotNull())
         .withWatermark("event_time", lateness)

@@ -37,6 +37,12 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a write to the folder ``path`` has ended."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)
+
+
 def versioned_upsert(path: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that records each batch's changed rows under its batch id.
 

@@ -93,3 +93,18 @@ def test_plan_stays_in_jvm_until_scoring(spark, sf001):
     assert "Exchange" not in plan
     assert plan.count("ArrowEvalPython") == 1
     assert "BatchEvalPython" not in plan
+
+
+def test_models_too_large_for_tasks_give_the_same_streams(spark, odd, monkeypatch):
+    want = bag(batch_labels(spark, odd), ["author", "timestamp", "sentiment"])
+    totals = bag(streams.stream_author_sentiment_totals(spark, odd), ["author", "posts", "positive", "negative", "error"])
+    monkeypatch.setattr(sm, "MODEL_BROADCAST_MAX_TERMS", 0)
+    assert bag(streams.stream_sentiment_to_index(spark, odd), ["author", "timestamp", "sentiment"]) == want
+    assert bag(streams.stream_author_sentiment_totals(spark, odd), ["author", "posts", "positive", "negative", "error"]) == totals
+
+
+def test_a_replayed_batch_is_labelled_once(spark, odd, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "done"))
+    (tmp_path / "broken").mkdir()
+    assert runner.is_written(spark, str(tmp_path / "done"))
+    assert not runner.is_written(spark, str(tmp_path / "broken")) and not runner.is_written(spark, str(tmp_path / "none"))
