@@ -16,8 +16,8 @@ from postlens.llm.recurrence import SLICE, covered, keyed_texts, lone_anchors, p
 
 WINDOW = 100
 GRAM = 24
-# Bytes of text that one sort takes on, unless a single anchor has more.
-SORT_BYTES = 1 << 20
+# Bytes of text that one sort takes on, unless a single anchor has more; so few stay in the processor's cache.
+SORT_BYTES = 1 << 17
 # Different runs with one anchor that are still sorted in one task; more are compared across tasks.
 CROWD = 1 << 12
 # Neighbouring windows that are first compared as one.
