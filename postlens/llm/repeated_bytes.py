@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from postlens.config import stored
 from postlens.llm.buffers import prefix_hashes, span_hashes
-from postlens.llm.common import map_texts
-from postlens.llm.recurrence import SLICE, covered, keyed_texts, lone_anchors, per_text, recurring_parts, spans
+from postlens.llm.common import bound, map_texts
+from postlens.llm.recurrence import covered, keyed_texts, per_text, recurring_runs, spans, with_texts
 
 WINDOW = 100
 GRAM = 24
-# Bytes of text that one sort takes on, unless a single anchor has more; so few stay in the processor's cache.
-SORT_BYTES = 1 << 17
+# Bytes of text that one sort takes on, unless a single anchor has more.
+SORT_BYTES = 1 << 20
 # Different runs with one anchor that are still sorted in one task; more are compared across tasks.
 CROWD = 1 << 12
 # Neighbouring windows that are first compared as one.
@@ -151,14 +151,23 @@ def _crowded_places(runs: DataFrame, window: int) -> DataFrame:
     return settled.union(first.select("place.doc_id", "place.text_key", F.struct(lo.alias("lo"), lo.alias("hi")).alias("range")))
 
 
-def _first_places(parts: DataFrame, window: int) -> DataFrame:
+def _first_places(texts: DataFrame, window: int) -> DataFrame:
     """The windows in recurring runs that are the earliest of their kind, as ranges per document.
 
     Runs with the same bytes are reduced to the earliest before anything is sorted.
     """
+    def cut(data):
+        return F.transform("runs", lambda r: F.struct(r, F.substring(data, r["lo"] + 1, r["hi"] - r["lo"] + F.lit(window))))
+
+    # Runs are cut out before they become rows, so no row carries its whole text.
+    parts = texts.select(
+        "doc_id", "text_key", F.inline(bound(F.col("text").cast("binary"), cut)).alias("run", "content"))
+    run = F.col("run")
     distinct = stored(
-        parts.select("anchor", (F.col("at") - F.col("lo")).alias("lead"), "content", F.struct("doc_id", "text_key", "lo").alias("place"))
-        .groupBy("anchor", "lead", "content").agg(F.min("place").alias("place")), "contents")
+        parts.select(
+            run.anchor.alias("anchor"), (run.at - run.lo).alias("lead"),
+            "content", F.struct("doc_id", "text_key", run.lo.alias("lo")).alias("place"),
+        ).groupBy("anchor", "lead", "content").agg(F.min("place").alias("place")), "contents")
     kinds = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"))
     # Each crowded anchor stands for thousands of runs, so few are broadcast.
     crowded = F.broadcast(kinds.where(F.col("kinds") > CROWD).select("anchor"))
@@ -226,22 +235,27 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     the smallest; rows repeated under one id are the same text and stay alike.
     """
     keyed = keyed_texts(docs)
-    lone = lone_anchors(keyed, window, GRAM, by_word=False)
-    spared = _first_places(recurring_parts(keyed, lone, window, GRAM, by_word=False), window)
+    runs = recurring_runs(keyed, window, GRAM, by_word=False)
+    spared = _first_places(with_texts(keyed, runs), window)
 
     def start():
         def work(rows: list) -> list:
             sizes, removed, kept = [], [], []
-            for row, mask in zip(rows, covered(rows, window, GRAM, by_word=False), strict=True):
-                data = row["text"].encode("utf-8")
-                gone = [] if mask is None else spans(mask).tolist()
-                kept.append(data if mask is None else np.frombuffer(data, dtype=np.uint8)[~mask].tobytes())
+            for row in rows:
+                data = row["text"].encode("utf-8", "surrogatepass")
+                gone = np.zeros((0, 2), dtype=np.int64)
+                if row["runs"]:
+                    mask = covered(row["runs"], row["spared"], window, len(data))
+                    gone = spans(mask)
+                    kept.append(np.frombuffer(data, dtype=np.uint8)[~mask].tobytes())
+                else:
+                    kept.append(data)
                 sizes.append(len(data))
-                removed.append([{"start": a, "end": b} for a, b in gone])
+                removed.append([{"start": int(a), "end": int(b)} for a, b in gone])
             total = [sum(s["end"] - s["start"] for s in r) for r in removed]
             return [sizes, total, removed, kept]
 
         return work
 
     fields = "n_bytes long, n_removed long, spans array<struct<start:int,end:int>>, kept binary"
-    return map_texts(per_text(keyed, lone, spared), ["doc_id"], fields, start, SLICE)
+    return map_texts(per_text(keyed, runs, spared), ["doc_id"], fields, start)
