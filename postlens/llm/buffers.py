@@ -16,7 +16,12 @@ _SPACE[[32, *range(9, 14)]] = True
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts, end to end, and the bounds of each; NULL is empty."""
-    filled = pa.compute.fill_null(column, "").cast(pa.large_string())
+    return binary_bytes(pa.compute.fill_null(column, ""))
+
+
+def binary_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all strings or binary values, none of them NULL, end to end, and the bounds of each."""
+    filled = column.cast(pa.large_string() if pa.types.is_string(column.type) else pa.large_binary())
     _, offsets, data = filled.buffers()
     bounds = np.frombuffer(offsets, dtype=np.int64)[filled.offset:filled.offset + len(filled) + 1]
     if data is None or bounds[-1] == bounds[0]:

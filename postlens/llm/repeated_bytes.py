@@ -1,4 +1,4 @@
-"""Removing byte strings that occur earlier in the corpus, told apart by a hash-compared suffix sort."""
+"""Removing byte strings that occur earlier in the corpus, told apart by a suffix sort."""
 
 from __future__ import annotations
 
@@ -6,13 +6,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.config import stored
-from postlens.llm.buffers import prefix_hashes, span_hashes
-from postlens.llm.common import bound, map_texts
-from postlens.llm.recurrence import covered, keyed_texts, per_text, recurring_runs, spans, with_texts
+from postlens.llm.buffers import binary_bytes, text_bytes
+from postlens.llm.common import bound, byte_slices
+from postlens.llm.recurrence import keyed_texts, per_text, recurring_runs, spans, with_texts
 
 WINDOW = 100
 GRAM = 24
@@ -24,97 +25,42 @@ CROWD = 1 << 12
 BLOCK = 8
 
 
-class Suffixes:
-    """Comparisons of the suffixes of a byte string, cut after ``depth`` bytes."""
+def sorted_strings(data: np.ndarray, at: np.ndarray, size: np.ndarray, step: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the strings that begin at ``at``, and how many bytes each shares with the one sorted before it.
 
-    def __init__(self, data: np.ndarray, depth: int):
-        self.data = np.append(data, np.zeros(depth, dtype=np.uint8))
-        self.prefix = prefix_hashes(self.data + np.uint8(1))
-        self.depth = depth
-        self.steps = [1 << k for k in range(int(depth).bit_length() - 1, -1, -1)]
-
-    def common(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        """The length of the common beginning, by binary search over prefix hashes."""
-        found = np.zeros(len(x), dtype=np.int64)
-        for step in self.steps:
-            fits = np.flatnonzero(found + step <= self.depth)
-            a, b = x[fits] + found[fits], y[fits] + found[fits]
-            same = span_hashes(self.prefix, a, a + step) == span_hashes(self.prefix, b, b + step)
-            found[fits[same]] += step
-        return found
-
-    def less(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        n = self.common(x, y)
-        return (n < self.depth) & (self.data[x + np.minimum(n, self.depth - 1)] < self.data[y + np.minimum(n, self.depth - 1)])
-
-    def equal(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        """Equality by hash, then verified byte by byte."""
-        same = self.common(x, y) == self.depth
-        at = np.flatnonzero(same)
-        for i in range(0, len(at), 1 << 14):
-            part = at[i:i + (1 << 14)]
-            reach = np.arange(self.depth)
-            same[part] = (self.data[x[part][:, None] + reach] == self.data[y[part][:, None] + reach]).all(axis=1)
-        return same
-
-    def sort(self, at: np.ndarray, group: np.ndarray) -> np.ndarray:
-        """Mergesort of the suffixes ``at`` within runs of equal ``group``: all merges of one level at once.
-
-        An element's place after a merge is its place in its own half plus its rank in the other half, which a
-        binary search finds; equal suffixes keep their order.
-        """
-        first = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
-        size = np.diff(np.append(first, len(group)))
-        base, total = np.repeat(first, size), np.repeat(size, size)
-        inside = np.arange(len(at)) - base
-        at, width = at.copy(), 1
-        while width < size.max(initial=1):
-            half = inside // width
-            sibling = (half ^ 1) * width
-            lo, hi = np.minimum(sibling, total), np.minimum(sibling + width, total)
-            left = half % 2 == 0
-            begin = lo.copy()
-            open_ = np.flatnonzero(lo < hi)
-            while len(open_):
-                mid = (lo[open_] + hi[open_]) // 2
-                mine, other = at[open_], at[base[open_] + mid]
-                # From the left half only smaller elements come before; from the right half equal ones do too.
-                before = np.where(left[open_], self.less(other, mine), ~self.less(mine, other))
-                lo[open_] = np.where(before, mid + 1, lo[open_])
-                hi[open_] = np.where(before, hi[open_], mid)
-                open_ = open_[lo[open_] < hi[open_]]
-            place = base + (half // 2) * 2 * width + inside % width + (lo - begin)
-            merged = np.empty_like(at)
-            merged[place] = at
-            at, width = merged, 2 * width
-        return at
-
-
-def first_windows(contents: list[bytes], anchor: np.ndarray, lead: np.ndarray, order: np.ndarray, window: int) -> list[np.ndarray]:
-    """For each content, which of its windows no content of lower ``order`` with the same anchor holds.
-
-    ``lead`` is where the anchor lies in the content.  Equal windows have it at the same place, so only windows that
-    agree in anchor and place are sorted together.
+    Strings have ``size`` bytes and run backwards when ``step`` is -1.  Shorter ones are filled up with zeros.
+    """
+    depth = max(1, int(size.max()))
+    reach = np.arange(depth)
+    inside = reach < size[:, None]
+    rows = np.where(inside, data[np.where(inside, at[:, None] + step * reach, 0)], np.uint8(0))
+    order = np.argsort(rows.view(f"S{depth}").ravel(), kind="stable")
+    rows = rows[order]
+    unlike = rows[1:] != rows[:-1]
+    return order, np.append(0, np.where(unlike.any(axis=1), unlike.argmax(axis=1), depth))
+
+
+def first_windows(data: np.ndarray, begin: np.ndarray, length: np.ndarray, lead: np.ndarray, window: int) -> np.ndarray:
+    """Where in ``data`` the windows begin that no earlier content holds at the same place around its anchor.
+
+    Contents are given in corpus order; ``lead`` is where the anchor lies in each.  Equal windows have equal anchors at
+    the same place, so they agree in the bytes from the anchor on and in those before it.  Both are sorted as suffixes, the
+    latter read backwards; neighbours that share enough bytes agree, which numbers both halves of every window.
     """
-    length = np.array([len(c) for c in contents])
-    begin = np.cumsum(length) - length
-    count = length - window + 1
-    owner = np.repeat(np.arange(len(contents)), count)
-    offset = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-    place = lead[owner] - offset
-    _, group = np.unique(anchor, return_inverse=True)
-    group = group[owner] * (window + 1) + place
-    by = np.lexsort((order[owner], group))
-    suffixes = Suffixes(np.frombuffer(b"".join(contents), dtype=np.uint8), window)
-    at = suffixes.sort((begin[owner] + offset)[by], group[by])
-    # The sort is stable and began in corpus order, so the first of equal windows is the earliest.
-    group = group[by]
-    repeat = np.zeros(len(at), dtype=bool)
-    near = np.flatnonzero(group[1:] == group[:-1]) + 1
-    repeat[near] = suffixes.equal(at[near], at[near - 1])
-    first = np.zeros(int(length.sum()), dtype=bool)
-    first[at[~repeat]] = True
-    return [first[b:b + n] for b, n in zip(begin, count, strict=True)]
+    right = length - lead
+    after, after_common = sorted_strings(data, begin + lead, right)
+    before, before_common = sorted_strings(data, begin + lead - 1, lead, -1)
+    first = np.zeros(len(data), dtype=bool)
+    halves = np.empty((2, len(begin)), dtype=np.int64)
+    for place in range(int(lead.max()) + 1):
+        held = np.flatnonzero((lead >= place) & (right >= window - place))
+        if len(held):
+            halves[0, after] = np.cumsum(after_common < window - place)
+            halves[1, before] = np.cumsum(before_common < place)
+            _, earliest = np.unique(halves[0, held] * (len(begin) + 1) + halves[1, held], return_index=True)
+            found = held[earliest]
+            first[begin[found] + lead[found] - place] = True
+    return first
 
 
 def _crowded_places(runs: DataFrame, window: int) -> DataFrame:
@@ -172,60 +118,71 @@ def _first_places(texts: DataFrame, window: int) -> DataFrame:
     # Each crowded anchor stands for thousands of runs, so few are broadcast.
     crowded = F.broadcast(kinds.where(F.col("kinds") > CROWD).select("anchor"))
     compared = _crowded_places(distinct.join(crowded, "anchor"), window)
-    distinct = distinct.join(crowded, "anchor", "left_anti")
-    alone = distinct.join(kinds.where("kinds = 1"), "anchor").select(
-        "place.doc_id", "place.text_key",
-        F.struct("place.lo", (F.col("place.lo") + F.length("content") - window).alias("hi")).alias("range"))
-    several = distinct.join(kinds.where("kinds > 1"), "anchor").select(
+    others = distinct.join(crowded, "anchor", "left_anti").select(
         "anchor", "lead", "content", "place.doc_id", "place.text_key", "place.lo")
-    schema = alone.schema
+
+    def found(runs: pa.Table, lo: np.ndarray, hi: np.ndarray) -> pa.RecordBatch:
+        ranges = pa.StructArray.from_arrays([pa.array(x.astype(np.int32)) for x in (lo, hi)], names=["lo", "hi"])
+        named = [runs.column(c).combine_chunks() for c in ("doc_id", "text_key")]
+        return pa.RecordBatch.from_arrays([*named, ranges], names=["doc_id", "text_key", "range"])
 
     def run_sorts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_anchors(batches):
-            columns = table.to_pydict()
-            rank = sorted(range(table.num_rows), key=lambda i: (
-                columns["doc_id"][i] is not None, columns["doc_id"][i] or 0, columns["text_key"][i], columns["lo"][i] + columns["lead"][i]))
-            order = np.empty(len(rank), dtype=np.int64)
-            order[rank] = np.arange(len(rank))
-            found = first_windows(columns["content"], np.array(columns["anchor"]), np.array(columns["lead"]), order, window)
-            rows = [
-                {"doc_id": d, "text_key": k, "range": {"lo": lo + int(a), "hi": lo + int(b) - 1}}
-                for d, k, lo, mask in zip(columns["doc_id"], columns["text_key"], columns["lo"], found, strict=True)
-                for a, b in spans(mask)]
-            yield pa.RecordBatch.from_pylist(rows, pa.schema([
-                table.schema.field("doc_id"), ("text_key", pa.int64()), ("range", pa.struct([("lo", pa.int32()), ("hi", pa.int32())]))]))
-
-    sorted_ = several.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run_sorts, schema)
-    return alone.union(sorted_).union(compared).groupBy("doc_id", "text_key").agg(F.collect_list("range").alias("spared"))
+            anchor = table.column("anchor").to_numpy()
+            same = np.concatenate(([False], anchor[1:] == anchor[:-1], [False]))
+            # The only run of an anchor holds its first windows; the others are sorted.
+            alone = ~(same[1:] | same[:-1])
+            if alone.any():
+                single = table.filter(pa.array(alone))
+                lo = single.column("lo").to_numpy()
+                size = pa.compute.binary_length(single.column("content")).to_numpy()
+                yield found(single, lo, lo + size - window)
+            table = table.filter(pa.array(~alone))
+            if not table.num_rows:
+                continue
+            table = table.append_column("at", pa.compute.add(table.column("lo"), table.column("lead")))
+            table = table.take(pa.compute.sort_indices(
+                table, sort_keys=[(c, "ascending") for c in ("doc_id", "text_key", "at")], null_placement="at_start"))
+            data, bounds = binary_bytes(table.column("content").combine_chunks())
+            begin = bounds[:-1]
+            first = spans(first_windows(data, begin, np.diff(bounds), table.column("lead").to_numpy().astype(np.int64), window))
+            # No window begins in the last bytes of a content, so no span reaches into the next.
+            owner = np.searchsorted(begin, first[:, 0], side="right") - 1
+            shift = (table.column("lo").to_numpy() - begin)[owner]
+            yield found(table.take(pa.array(owner)), first[:, 0] + shift, first[:, 1] + shift - 1)
+
+    kind = distinct.schema["place"].dataType["doc_id"].dataType.simpleString()
+    sorted_ = others.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+        run_sorts, f"doc_id {kind}, text_key long, range struct<lo:int,hi:int>")
+    return sorted_.union(compared).groupBy("doc_id", "text_key").agg(F.collect_list("range").alias("spared"))
 
 
 def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Regroup batches sorted by anchor so that no anchor is split, some SORT_BYTES at a time."""
     held: list[pa.RecordBatch] = []
-    size = 0
     for batch in batches:
+        table = pa.Table.from_batches([*held, batch])
+        anchors = table.column("anchor").to_numpy()
+        edges = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1
+        filled = np.cumsum(pa.compute.binary_length(table.column("content")).to_numpy(), dtype=np.int64)[edges - 1] // SORT_BYTES
         first = 0
-        anchors = batch.column("anchor").to_numpy()
-        lengths = np.cumsum(pa.compute.binary_length(batch.column("content")).to_numpy())
-        for edge in [*(np.flatnonzero(np.diff(anchors)) + 1), None]:
-            last = held[-1].column("anchor")[-1].as_py() if held else None
-            if edge is None:
-                break
-            done = size + int(lengths[edge - 1]) - (int(lengths[first - 1]) if first else 0)
-            if done >= SORT_BYTES:
-                yield pa.Table.from_batches([*held, batch.slice(first, edge - first)])
-                held, size, first = [], 0, int(edge)
-        if held and size >= SORT_BYTES and last != anchors[first]:
-            yield pa.Table.from_batches(held)
-            held, size = [], 0
-        rest = batch.slice(first)
-        if rest.num_rows:
-            held.append(rest)
-            size += int(lengths[-1]) - (int(lengths[first - 1]) if first else 0)
+        for edge in edges[np.diff(filled, prepend=0) > 0]:
+            yield table.slice(first, edge - first)
+            first = int(edge)
+        held = table.slice(first).to_batches()
     if held:
         yield pa.Table.from_batches(held)
 
 
+def listed(ranges: pa.Array, bounds: np.ndarray) -> np.ndarray:
+    """Which bytes of the texts within ``bounds`` the ranges ``lo`` to ``hi`` listed for each text take in."""
+    counts = pa.compute.fill_null(pa.compute.list_value_length(ranges), 0).to_numpy()
+    base, flat = np.repeat(bounds[:-1], counts), ranges.flatten()
+    lo, hi = (pa.compute.struct_field(flat, c).to_numpy() for c in ("lo", "hi"))
+    size = int(bounds[-1]) + 1
+    return np.cumsum(np.bincount(base + lo, minlength=size) - np.bincount(base + hi + 1, minlength=size))[:-1] > 0
+
+
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Remove every byte inside a string of ``window`` bytes that also starts earlier in the corpus.
 
@@ -238,24 +195,37 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     runs = recurring_runs(keyed, window, GRAM, by_word=False)
     spared = _first_places(with_texts(keyed, runs), window)
 
-    def start():
-        def work(rows: list) -> list:
-            sizes, removed, kept = [], [], []
-            for row in rows:
-                data = row["text"].encode("utf-8", "surrogatepass")
-                gone = np.zeros((0, 2), dtype=np.int64)
-                if row["runs"]:
-                    mask = covered(row["runs"], row["spared"], window, len(data))
-                    gone = spans(mask)
-                    kept.append(np.frombuffer(data, dtype=np.uint8)[~mask].tobytes())
-                else:
-                    kept.append(data)
-                sizes.append(len(data))
-                removed.append([{"start": int(a), "end": int(b)} for a, b in gone])
-            total = [sum(s["end"] - s["start"] for s in r) for r in removed]
-            return [sizes, total, removed, kept]
-
-        return work
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in byte_slices(batch, "text"):
+                text, runs, spared = (pa.compute.struct_field(part.column("text"), c) for c in ("text", "runs", "spared"))
+                data, bounds = text_bytes(text)
+                start = listed(runs, bounds) & ~listed(spared, bounds)
+                at = np.flatnonzero(start)
+                edge = np.zeros(len(data) + window + 1, dtype=np.int8)
+                edge[at] += 1
+                edge[at + window] -= 1
+                gone = np.cumsum(edge[:len(data)], dtype=np.int32) > 0
+                # A removed range ends with its text.
+                inner = bounds[:-1][np.diff(bounds) > 0]
+                opens, closes = gone.copy(), gone.copy()
+                opens[1:] &= ~gone[:-1]
+                closes[:-1] &= ~gone[1:]
+                opens[inner] = gone[inner]
+                closes[inner[1:] - 1] = gone[inner[1:] - 1]
+                first, last = np.flatnonzero(opens), np.flatnonzero(closes)
+                cuts = np.searchsorted(first, bounds)
+                base = np.repeat(bounds[:-1], np.diff(cuts))
+                removed = pa.ListArray.from_arrays(cuts.astype(np.int32), pa.StructArray.from_arrays(
+                    [pa.array((first - base).astype(np.int32)), pa.array((last + 1 - base).astype(np.int32))], names=["start", "end"]))
+                before = np.append(0, np.cumsum(gone))[bounds]
+                kept = pa.Array.from_buffers(pa.binary(), part.num_rows, [
+                    None, pa.py_buffer((bounds - before).astype(np.int32)), pa.py_buffer(data[~gone])])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(np.diff(bounds)), pa.array(np.diff(before)), removed, kept],
+                    names=["doc_id", "n_bytes", "n_removed", "spans", "kept"])
 
     fields = "n_bytes long, n_removed long, spans array<struct<start:int,end:int>>, kept binary"
-    return map_texts(per_text(keyed, runs, spared), ["doc_id"], fields, start)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    ranges = runs.withColumn("runs", F.transform("runs", lambda r: F.struct(r["lo"].alias("lo"), r["hi"].alias("hi"))))
+    return per_text(keyed, ranges, spared).mapInArrow(run, f"doc_id {kind}, {fields}")

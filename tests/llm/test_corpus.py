@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -308,6 +309,27 @@ def test_runs_of_a_crowded_anchor_are_compared_across_tasks(docs, texts, monkeyp
     test_repeated_byte_strings(docs, texts)
 
 
+def test_many_runs_of_one_anchor_are_sorted_quickly():
+    rng = random.Random(4)
+    left, right = ["".join(rng.choices("ab", k=76)) for _ in range(40)], ["".join(rng.choices("ab", k=76)) for _ in range(40)]
+    # Made-up contents that share an anchor of 24 bytes and branch off at all distances from it.
+    made = [
+        rng.choice(left)[:i] + rng.choice(left)[i:] + "c" * 24 + rng.choice(right)[:j] + rng.choice(right)[j:]
+        for i, j in ((rng.randint(0, 76), rng.randint(0, 76)) for _ in range(4000))]
+    length = np.full(len(made), 176)
+    begin = np.cumsum(length) - length
+    data = np.frombuffer("".join(made).encode(), dtype=np.uint8)
+    started = time.process_time()
+    got = repeated_bytes.first_windows(data, begin, length, np.full(len(made), 76), 100)
+    assert time.process_time() - started < 2
+    seen, want = set(), np.zeros(len(data), dtype=bool)
+    for b, text in zip(begin, made, strict=True):
+        for i in range(77):
+            want[b + i] = (i, text[i:i + 100]) not in seen
+            seen.add((i, text[i:i + 100]))
+    assert (got == want).all()
+
+
 def test_recurring_phrases(docs, texts):
     got = {r.doc_id: r for r in repeated_phrases.remove_recurring(docs).collect()}
     split = {k: WORD.findall(t) for k, t in texts.items()}
