@@ -270,7 +270,20 @@ def test_near_copies_are_caught_after_their_lines_went(spark, tmp_path):
     docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
     left = corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path))
     assert left.count() == 3
-    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, left, str(tmp_path)).collect()} == {1, 3}
+    # What is left of a near copy is judged as it is; the pipeline looks for near copies while they have their lines.
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, left, str(tmp_path)).collect()} == {1, 2, 3}
+    for _, stage in corpus_pipeline.STAGES[1:3]:
+        docs = stage(spark, docs, str(tmp_path))
+    assert {r.doc_id for r in docs.collect()} == {1, 3}
+
+
+def test_near_duplicates_are_judged_by_the_texts_of_the_stage_before(spark, tmp_path):
+    words = [f"w{i}" for i in range(300)]
+    menu, one, other = " ".join(words), " ".join(words[:40]), " ".join(reversed(words[:40]))
+    whole = [(1, f"{menu}\n{one}"), (2, f"{menu}\n{other}"), (3, one)]
+    spark.createDataFrame(whole, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    cleaned = spark.createDataFrame([(1, one), (2, other), (3, one)], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, cleaned, str(tmp_path)).collect()} == {1, 2}
 
 
 def test_short_benchmark_items_drop_no_documents(spark, tmp_path):
