@@ -9,17 +9,17 @@ are not shuffled, so common words cause no skew.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from bisect import insort
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.config import bounded_broadcast
+from postlens.config import bounded_broadcast, stored
 from postlens.functions.text import keyword_words, search_words
 
-# A block of one level holds this many bits' worth of blocks of the level below; the lowest are hours since year 1.
-BLOCK_BITS = 4
-LEVELS = 7
-YEAR_ONE = 62_135_596_800
-
 
 def match_keywords(posts: DataFrame, text_col: str, searches: DataFrame) -> DataFrame:
     """``posts`` with ``keywords``: a row for every search whose words the text all holds.
@@ -39,37 +39,61 @@ def match_keywords(posts: DataFrame, text_col: str, searches: DataFrame) -> Data
     return met.filter(F.size(F.array_except("_words", "_tokens")) == 0).drop("_token", "_tokens", "_words")
 
 
-def _hour(time: Column) -> Column:
-    return F.floor((F.unix_seconds(time) + YEAR_ONE) / 3600)
-
-
 def results_as_of(matches: DataFrame, runs: DataFrame) -> DataFrame:
     """The first ``max_posts`` matches of each run among those posted no later than it started, with their ``rank``.
 
     ``matches`` has ``keywords``, ``lang``, ``order_by``, ``url``, ``post_time`` and ``sort_key`` (greatest first).
-    Time is cut into hours, and hours into ever larger blocks, of which each keeps only its best matches.  The time
-    before a run is made up of a few blocks, so a search that runs often doesn't meet all its matches each time.
+    Matches and runs of a search are put in one order of time, which is cut into slices of about equal size.  Each slice
+    starts with the best matches of the slices before it and is read once, so no run is joined with its matches.
     """
     search = ["keywords", "lang", "order_by"]
     most = int(runs.agg(F.max("max_posts")).first()[0] or 0)
+    posted = matches.select(*search, F.unix_micros("post_time").alias("time"), "url", F.col("sort_key").cast("long").alias("sort_key"))
+    # Runs that repeat under one id share their ranks.
+    started = runs.dropna(subset=[*search, "started_at", "max_posts"]).groupBy(
+        "crawl_id", "max_posts", *search, F.unix_micros("started_at").alias("time")).agg(F.count(F.lit(1)).alias("copies"))
+    events = posted.withColumn("is_run", F.lit(False)).unionByName(started.withColumn("is_run", F.lit(True)), allowMissingColumns=True)
+    order = [*search, "time", "is_run"]
+    slices = stored(events.repartitionByRange(*order, "url", "crawl_id").withColumn("slice", F.spark_partition_id()), "search-slices")
     best_first = [F.col("sort_key").desc(), F.col("url").asc()]
-    levels = F.sequence(F.lit(0), F.lit(LEVELS - 1))
-    blocks = matches.withColumn("hour", _hour(F.col("post_time"))).select(
-        "*", F.explode(levels).alias("level")).withColumn("block", F.expr(f"shiftright(hour, level * {BLOCK_BITS})"))
-    order = Window.partitionBy(*search, "level", "block").orderBy(*best_first)
-    best = blocks.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= most)
-    # At each level: the blocks before the run's own that its block on the next level holds.
-    before = runs.withColumn("hour", _hour(F.col("started_at"))).select(
-        "*", F.explode(levels).alias("level")).withColumn("own", F.expr(f"shiftright(hour, level * {BLOCK_BITS})"))
-    count = F.col("own") % (1 << BLOCK_BITS)
-    before = before.filter(count > 0).select(
-        "crawl_id", "max_posts", *search, "level", F.explode(F.sequence(F.col("own") - count, F.col("own") - 1)).alias("block"))
-    found = ["crawl_id", "max_posts", "url", "post_time", "sort_key"]
-    earlier = before.join(best, [*search, "level", "block"]).select(*found)
-    same_hour = (
-        runs.withColumn("hour", _hour(F.col("started_at")))
-        .join(matches.withColumn("hour", _hour(F.col("post_time"))), [*search, "hour"])
-        .filter("post_time <= started_at").select(*found))
-    rank = F.row_number().over(Window.partitionBy("crawl_id").orderBy(*best_first)).cast("int")
-    ranked = earlier.union(same_hour).withColumn("rank", rank)
-    return ranked.filter((F.col("rank") <= most) & (F.col("rank") <= F.col("max_posts"))).select("crawl_id", "rank", "url", "post_time")
+
+    def best(rows: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*search, "slice").orderBy(*best_first))
+        return rows.withColumn("place", place).filter(F.col("place") <= most).drop("place")
+
+    heads = best(slices.filter(~F.col("is_run")).select(*search, "slice", "time", "url", "sort_key"))
+    later = slices.filter("is_run").select(*search, "slice").distinct()
+    earlier = best(later.join(heads.withColumnRenamed("slice", "from"), search).filter(F.col("from") < F.col("slice")).drop("from"))
+    rows = slices.unionByName(earlier.withColumn("is_run", F.lit(False)), allowMissingColumns=True)
+    kind = runs.schema["crawl_id"].dataType.simpleString()
+    found = rows.repartition("slice", *search).sortWithinPartitions("slice", *order).mapInArrow(
+        partial(_walk, most=most), f"crawl_id {kind}, rank int, url string, time long")
+    return found.select("crawl_id", "rank", "url", F.timestamp_micros("time").alias("post_time"))
+
+
+def _walk(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """Read matches and runs in order of time, keep the best matches so far and list them for each run."""
+    names = ["crawl_id", "rank", "url", "time"]
+    group, best = None, []
+    for batch in batches:
+        kinds = [batch.schema.field("crawl_id").type, pa.int32(), pa.string(), pa.int64()]
+        found: list[list] = [[] for _ in names]
+        columns = ("slice", "keywords", "lang", "order_by", "time", "is_run", "url", "sort_key", "crawl_id", "max_posts", "copies")
+        for *own, time, is_run, url, sort_key, crawl_id, max_posts, copies in zip(
+                *(batch.column(c).to_pylist() for c in columns), strict=True):
+            if own != group:
+                group, best = own, []
+            if not is_run:
+                match = (-sort_key, url, time)
+                if len(best) < most or (best and match < best[-1]):
+                    insort(best, match)
+                    del best[most:]
+                continue
+            listed = [m for m in best[:max(0, max_posts)] for _ in range(copies)][:max(0, max_posts)]
+            made = ([crawl_id] * len(listed), range(1, len(listed) + 1), [m[1] for m in listed], [m[2] for m in listed])
+            for column, values in zip(found, made, strict=True):
+                column.extend(values)
+            if len(found[0]) >= 1 << 16:
+                yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(found, kinds, strict=True)], names=names)
+                found = [[] for _ in names]
+        yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(found, kinds, strict=True)], names=names)

@@ -4,6 +4,7 @@ import collections
 import json
 import math
 import os
+import time
 
 import duckdb
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from postlens.config import run_dir
 from postlens.operators import replies as rp
+from postlens.operators.search import results_as_of
 from postlens.plans import analytics, feeds, messages, pages, sentiment
 from postlens.sources import feed as fd
 from postlens.sources import pages as pg
@@ -236,3 +238,22 @@ def test_sentiment_index_by_url(spark, odd):
     posts = spark.read.parquet(os.path.join(odd, "crawled_posts.parquet"))
     urls = posts.filter(F.col("url").isNotNull() & (F.col("url") != "")).select("url").distinct().count()
     assert by_url.count() == urls
+
+
+def test_runs_of_a_busy_hour_do_not_meet_all_its_posts(spark):
+    n = 60_000
+    # Made-up matches of one search, 50 ms apart, and a run at every third of them.
+    moment = F.timestamp_micros(F.lit(1_700_000_000_000_000) + F.col("id") * 50_000)
+    search = [F.lit("a b").alias("keywords"), F.lit("en").alias("lang"), F.lit("top").alias("order_by")]
+    posts = spark.range(n).select(
+        *search, F.format_string("u%05d", "id").alias("url"), moment.alias("post_time"), (F.col("id") * 7919 % n).alias("sort_key"))
+    runs = spark.range(0, n, 3).select(F.col("id").alias("crawl_id"), F.lit(1).alias("max_posts"), *search, moment.alias("started_at"))
+    started = time.monotonic()
+    got = {r.crawl_id: r.url for r in results_as_of(posts, runs).collect()}
+    assert time.monotonic() - started < 60
+    best, want = 0, {}
+    for i in range(n):
+        best = max(best, i, key=lambda k: k * 7919 % n)
+        if i % 3 == 0:
+            want[i] = f"u{best:05d}"
+    assert got == want
