@@ -6,6 +6,7 @@ import duckdb
 import numpy as np
 import pytest
 
+from postlens import config
 from postlens.operators.influence import influence
 from postlens.plans import analytics
 
@@ -38,6 +39,27 @@ def test_made_up_network(spark, n_links):
     check(dict(map(tuple, got.collect())), solved(members, links))
 
 
+def test_passes_do_not_depend_on_the_number_of_members(spark, monkeypatch):
+    passes = []
+
+    def stored(df, job):
+        passes[-1].append(df._jdf.queryExecution().executedPlan().toString())
+        return config.stored(df, job)
+
+    monkeypatch.setattr("postlens.operators.influence.stored", stored)
+    for copies in (1, 400):
+        # Made-up circles of three members and one outside who links into each.
+        links = [(f"{c}-{a}", f"{c}-{b}", 1) for c in range(copies) for a, b in ((0, 1), (1, 2), (2, 0), (3, 0))]
+        passes.append([])
+        got = influence(
+            spark.createDataFrame([(f"{c}-{i}",) for c in range(copies) for i in range(4)], "member string"),
+            spark.createDataFrame(links, "member string, to string, weight long"))
+        want = solved([f"0-{i}" for i in range(4)], links[:4])
+        check(dict(map(tuple, got.collect())), {f"{c}-{m[2:]}": v / copies for c in range(copies) for m, v in want.items()})
+    assert len(passes[0]) == len(passes[1])
+    assert not any("Broadcast" in plan for plan in passes[1][1:-1])
+
+
 def test_authors_of_stored_posts(spark, sf001):
     con = duckdb.connect()
     con.execute(f"""CREATE VIEW posts AS
