@@ -10,8 +10,8 @@ import pyarrow.compute
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[32, *range(9, 14)]] = True
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[32, *range(9, 14)]] = True
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -60,11 +60,14 @@ def span_hashes(prefix: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nd
     return (prefix[end] - prefix[start]) * powers(INVERSE, len(prefix))[start]
 
 
-def words(data: np.ndarray, bounds: np.ndarray, fold: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All words of all texts: hash, first byte and end byte of each, and the word bounds of each text."""
-    if fold:
-        data = np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
-    solid = ~_SPACE[data]
+def fold_case(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z in lower case."""
+    return np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
+
+
+def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end byte of all words of all texts."""
+    solid = ~SPACE[data]
     starts = solid.copy()
     starts[1:] &= ~solid[:-1]
     ends = solid.copy()
@@ -73,7 +76,14 @@ def words(data: np.ndarray, bounds: np.ndarray, fold: bool = False) -> tuple[np.
     inner = bounds[(bounds > 0) & (bounds < len(data))]
     starts[inner] = solid[inner]
     ends[inner - 1] = solid[inner - 1]
-    first, end = np.flatnonzero(starts), np.flatnonzero(ends) + 1
+    return np.flatnonzero(starts), np.flatnonzero(ends) + 1
+
+
+def words(data: np.ndarray, bounds: np.ndarray, fold: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All words of all texts: hash, first byte and end byte of each, and the word bounds of each text."""
+    if fold:
+        data = fold_case(data)
+    first, end = word_spans(data, bounds)
     hashed = mix(span_hashes(prefix_hashes(data + np.uint8(1)), first, end) + (end - first).astype(np.uint64))
     return hashed, first, end, np.searchsorted(first, bounds)
 

@@ -2,90 +2,124 @@
 
 from __future__ import annotations
 
-import json
 import zlib
-from array import array
 from bisect import bisect_right
 from collections import Counter
 from functools import cache
 
-import regex
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from postlens.config import stored
+from postlens.llm.buffers import SPACE, fold_case, text_bytes, word_spans
 from postlens.llm.common import map_texts, rank_within
 
 CAPACITY = 2048
 # Words whose ids a worker remembers; when there are more, it keeps those of the latest texts, so frequent ones stay.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 1 << 19
+# Words that the tokenizer takes at once.
+NEW_WORDS = 1 << 14
 
-_MARKS = frozenset(".,;:!?")
 _LATIN_END = "\u0250"
+_BYTES = np.arange(256)
+_LETTER = (_BYTES >= ord("a")) & (_BYTES <= ord("z"))
+_MARK = np.isin(_BYTES, list(b".,;:!?"))
 
 PIECES = "array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>"
 
 
+class WordIds:
+    """The token ids of the words met so far, end to end.  The first entry, an empty word, holds the id that ends a text.
+
+    Words and ids lie in a few flat arrays, since a Python object for each would take many times the memory.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, end_id: int):
+        # Texts that spell out a special token never come here, and looking for one in each word would take time.
+        self.tokenizer, self.plain = Tokenizer(tokenizer.model), Tokenizer(tokenizer.model)
+        self.tokenizer.normalizer = tokenizer.normalizer
+        self.tokenizer.pre_tokenizer = self.plain.pre_tokenizer = tokenizer.pre_tokenizer
+        self.words = pa.array([b""])
+        self.ids = np.array([end_id], dtype="<u4")
+        self.bounds = np.array([0, 1])
+
+    def _learn(self, new: pa.Array) -> np.ndarray:
+        """Add words, and return the order in which they were added."""
+        texts = new.cast(pa.string()).to_pylist()
+        # Of Latin letters only the case has to be folded; beyond them, how marks combine is left to the tokenizer.
+        latin = np.array([t.isascii() or max(t) < _LATIN_END for t in texts])
+        order, ids, sizes = np.argsort(~latin, kind="stable"), [self.ids], []
+        for tokenizer, some in ((self.plain, order[:latin.sum()]), (self.tokenizer, order[latin.sum():])):
+            for at in range(0, len(some), NEW_WORDS):
+                part = [texts[i].lower() if latin[i] else texts[i] for i in some[at:at + NEW_WORDS].tolist()]
+                found = tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+                ids.append(np.array(found.ids, dtype="<u4"))
+                sizes.append(np.bincount(np.array(found.word_ids, dtype=np.int64), minlength=len(part)))
+        self.words = pa.concat_arrays([self.words, new.take(pa.array(order))])
+        self.ids = np.concatenate(ids)
+        self.bounds = np.append(self.bounds, self.bounds[-1] + np.cumsum(np.concatenate(sizes)))
+        return order
+
+    def find(self, words: pa.Array) -> np.ndarray:
+        """The entries of distinct words, none of them empty; new ones are learnt."""
+        found = pa.compute.index_in(words, value_set=self.words)
+        at = found.fill_null(0).to_numpy().astype(np.int64)
+        new = np.flatnonzero(at == 0)
+        if len(new):
+            known = len(self.words)
+            at[new[self._learn(words.take(pa.array(new)))]] = known + np.arange(len(new))
+        return at
+
+    def joined(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the entries ``at``, end to end, and the bounds of each entry's."""
+        sizes = np.diff(self.bounds)[at]
+        bounds = np.append(0, np.cumsum(sizes))
+        return self.ids[np.repeat(self.bounds[at] - bounds[:-1], sizes) + np.arange(bounds[-1])], bounds
+
+    def keep(self, at: np.ndarray) -> None:
+        """Forget all words but those ``at`` and the end."""
+        at = np.append(0, at)
+        self.words = self.words.take(pa.array(at))
+        self.ids, self.bounds = self.joined(at)
+
+
 @cache
 def encoder(tokenizer_path: str, end_id: int = 0):
     """A function from texts to their token ids as little-endian unsigned 32-bit bytes, ``end_id`` last.
 
-    The vocabulary drops white space, folds case and never joins what its split pattern parts.  So each distinct word
-    is split once, the merges of each distinct part are looked up once, and both are remembered, from one task to the
-    next too.  Texts that spell out a special token go through the whole tokenizer.
+    The vocabulary drops white space, folds case and joins nothing across white space.  So each distinct word goes through
+    the tokenizer once and is remembered, from one task to the next too.  Texts that spell out a special token go
+    through it whole.
     """
     tokenizer = Tokenizer.from_file(tokenizer_path)
-    pattern = regex.compile(json.loads(tokenizer.pre_tokenizer.__getstate__())["pretokenizers"][0]["pattern"]["Regex"])
-    to_letters = ByteLevel(add_prefix_space=False, use_regex=False)
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    parts: dict[str, bytes] = {}
-    words: dict[bytes, bytes] = {}
-    last = end_id.to_bytes(4, "little")
-
-    def packed(ids: list[int]) -> bytes:
-        return array("I", ids).tobytes()
-
-    def split(word: str) -> list[str]:
-        word = word.lower()
-        # Most words are letters, or letters and a mark at the end, and need no pattern.
-        if word.isalpha():
-            return [word]
-        if word[-1] in _MARKS and word[:-1].isalpha():
-            return [word[:-1], word[-1]]
-        return pattern.findall(word)
-
-    def learn(new: list[bytes]) -> None:
-        texts = [w.decode("utf-8", "replace") for w in new]
-        # Beyond Latin letters, what counts as a letter and how marks combine is left to the tokenizer.
-        other = [i for i, t in enumerate(texts) if max(t) >= _LATIN_END]
-        words.update((new[i], packed(tokenizer.encode(texts[i], add_special_tokens=False).ids)) for i in other)
-        new = [w for w in new if w not in words]
-        found = [split(w.decode("utf-8")) for w in new]
-        fresh = list({p for f in found for p in f if p not in parts})
-        if fresh:
-            # One call maps all parts to the vocabulary's letters; the blank, which no part holds, marks the bounds.
-            mapped = to_letters.pre_tokenize_str(" ".join(fresh))[0][0].split(to_letters.pre_tokenize_str(" ")[0][0])
-            merge = tokenizer.model.tokenize
-            parts.update((p, packed([t.id for t in merge(m)])) for p, m in zip(fresh, mapped, strict=True))
-        words.update((w, parts[f[0]] if len(f) == 1 else b"".join([parts[p] for p in f])) for w, f in zip(new, found, strict=True))
+    known = WordIds(tokenizer, end_id)
 
     def encode(texts: list) -> list[bytes]:
-        plain = [not any(s in t for s in special) if t else True for t in texts]
-        held = [(t or "").encode("utf-8", "surrogatepass").lower().split() if p else [] for t, p in zip(texts, plain, strict=True)]
-        seen = set().union(*held)
-        learn([w for w in seen if w not in words])
-        ids = [
-            (b"".join(map(words.__getitem__, h)) if p else packed(tokenizer.encode(t, add_special_tokens=False).ids)) + last
-            for t, p, h in zip(texts, plain, held, strict=True)
-        ]
-        if len(words) > REMEMBERED_WORDS:
-            kept = {w: words[w] for w in seen}
-            words.clear()
-            words.update(kept)
-            parts.clear()
-        return ids
+        whole = {i: t for i, t in enumerate(texts) if t and any(s in t for s in special)}
+        data, bounds = text_bytes(pa.array([None if i in whole else t for i, t in enumerate(texts)], pa.string()))
+        data = fold_case(data)
+        starts = np.zeros(len(data), dtype=bool)
+        starts[word_spans(data, bounds)[0]] = True
+        # A mark after a letter begins a token in any case, so "end" and "end." need not both be learnt.
+        starts[1:] |= _MARK[data[1:]] & _LETTER[data[:-1]]
+        first, solid = np.flatnonzero(starts), ~SPACE[data]
+        # Without white space the words lie end to end, as Arrow holds them.
+        offsets = np.append(np.cumsum(solid, dtype=np.int32)[first] - 1, solid.sum()).astype(np.int32)
+        words = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(data[solid])]).dictionary_encode()
+        distinct = known.find(words.dictionary)
+        last = np.searchsorted(first, bounds[1:])
+        ids, at = known.joined(np.insert(distinct[words.indices.to_numpy()], last, 0))
+        if len(known.words) > REMEMBERED_WORDS:
+            known.keep(distinct)
+        packed, at = ids.tobytes(), 4 * at[np.append(0, last + np.arange(1, len(texts) + 1))]
+        return [
+            np.array([*tokenizer.encode(whole[i], add_special_tokens=False).ids, end_id], dtype="<u4").tobytes() if i in whole
+            else packed[at[i]:at[i + 1]] for i in range(len(texts))]
 
     return encode
 

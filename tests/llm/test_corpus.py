@@ -116,6 +116,35 @@ def test_packing_places_every_token(docs, texts):
     assert (filled.cumsum() - got.length == got.offset).all() and filled.sum().max() <= 2048
 
 
+def test_remembered_words_give_the_ids_of_whole_texts(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 20)
+    monkeypatch.setattr(packing, "NEW_WORDS", 3)
+    tokenizer = Tokenizer.from_file(jobs.tokenizer_path())
+    # Made-up texts with marks, clitics, composed letters, rare white space and spelt-out special tokens.
+    odd = [
+        "End. end, END;end .end a.b.c '.s it's IT'S. 'tis we'll... x1.2y 12:30!", "", None, "?", " \t\n", "ÄÖ. e\u0301a E\u0301. \u0301b",
+        "a\u00a0b\u2003c.\x85d \u00a0 \x1c", "ΟΔΟΣ. İI ǅ 中文。字. 🙂.x", "a <|endoftext|>b. c", "<|ENDOFTEXT|> <|startoftext|", "#a.#?b!!c", ".", "end"]
+    encode = packing.encoder.__wrapped__(jobs.tokenizer_path())
+    for texts in (odd, odd[::-1], ["one. two"], [None], odd[5:9]):
+        want = [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for t in texts]
+        assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in encode(texts)] == want
+
+
+def test_new_words_cost_little_more_than_the_tokenizer():
+    rng = random.Random(3)
+    words = ["".join(rng.choices("aeinorst", k=9)) for _ in range(60_000)]
+    texts = [" ".join(w + mark for w in words[i:i + 300]) for mark in (" ", ".", ",") for i in range(0, len(words), 300)]
+    tokenizer, encode = Tokenizer.from_file(jobs.tokenizer_path()), packing.encoder.__wrapped__(jobs.tokenizer_path())
+
+    def seconds(work):
+        started = time.process_time()
+        work()
+        return time.process_time() - started
+
+    once = seconds(lambda: tokenizer.encode(" ".join(words), add_special_tokens=False))
+    assert seconds(lambda: encode(texts)) < 2 * once
+
+
 def test_bins_reach_the_bound_where_pieces_are_small():
     rng = np.random.default_rng(2)
     counts = Counter(rng.integers(1, 900, 5000).tolist())
