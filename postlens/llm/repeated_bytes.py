@@ -105,9 +105,10 @@ def _first_places(texts: DataFrame, window: int) -> DataFrame:
     def cut(data):
         return F.transform("runs", lambda r: F.struct(r, F.substring(data, r["lo"] + 1, r["hi"] - r["lo"] + F.lit(window))))
 
-    # Runs are cut out before they become rows, so no row carries its whole text.
-    parts = texts.select(
-        "doc_id", "text_key", F.inline(bound(F.col("text").cast("binary"), cut)).alias("run", "content"))
+    # Runs are cut out before they become rows, so no row carries its whole text.  Neighbouring runs overlap and pack well
+    # while they lie side by side, so they are stored before they are dealt out by content.
+    parts = stored(texts.select(
+        "doc_id", "text_key", F.inline(bound(F.col("text").cast("binary"), cut)).alias("run", "content")), "parts")
     run = F.col("run")
     distinct = stored(
         parts.select(
@@ -193,7 +194,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     keyed = keyed_texts(docs)
     runs = recurring_runs(keyed, window, GRAM, by_word=False)
-    spared = _first_places(with_texts(keyed, runs), window)
+    # Stored, so that the contents' shuffle files are gone before the texts are shuffled again.
+    spared = stored(_first_places(with_texts(keyed, runs), window), "spared")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
